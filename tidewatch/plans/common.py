@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import cleaning, motion, scan, trips, zones
-from tidewatch.session import use_utc
+from tidewatch.session import ensure_checkpoint_dir, use_utc
 from tidewatch.sources.tables import read_positions, read_zone_attributes, read_zones
 
 
@@ -48,3 +48,14 @@ def drop_helpers(df: DataFrame) -> DataFrame:
 
 def points_with_label_flag(df: DataFrame) -> DataFrame:
     return df.withColumn("fishing", F.coalesce(F.col("is_fishing") > 0, F.lit(False)))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used before iterative work (model fits, repeated passes) so that each pass
+    reads a stored table instead of recomputing, and so that lost executors
+    recompute from storage rather than from the raw reports.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
