@@ -34,13 +34,21 @@ DEFAULT_PORT_METRES = 100_000.0
 MIN_TRACK_POINTS = 5
 
 
+MEASURES = ("lat", "lon", "speed", "course", "distance_from_shore", "distance_from_port", "is_fishing")
+
+
 def parse_reports(raw: DataFrame) -> DataFrame:
     """Typed reports: normalised ``mmsi``, parsed ``timestamp``, NaN read as null."""
+    return _parse_with(raw, [])
+
+
+def _parse_with(raw: DataFrame, extra: list[str]) -> DataFrame:
     return raw.select(
+        *extra,
         "msg_id",
         normalize_vessel_id("mmsi").alias("mmsi"),
         parse_report_time("timestamp").alias("timestamp"),
-        *[nan_to_null(c).alias(c) for c in ("lat", "lon", "speed", "course", "distance_from_shore", "distance_from_port", "is_fishing")],
+        *[nan_to_null(c).alias(c) for c in MEASURES],
     )
 
 
@@ -54,24 +62,31 @@ def valid_position_rule() -> F.Column:
     )
 
 
-def kept_reports(raw: DataFrame, chunk_seconds: int = scan.DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def kept_reports(
+    raw: DataFrame, chunk_seconds: int = scan.DEFAULT_CHUNK_SECONDS, keys: tuple[str, ...] = ("mmsi",), parsed: bool = False
+) -> DataFrame:
     """Reports passing the row rules, each ``msg_id`` once, clustered by (mmsi, chunk).
 
     Replayed messages are identical rows, so they share vessel and time chunk;
     de-duplicating within the (mmsi, chunk) partitioning costs no extra shuffle
     and leaves the rows laid out for the ordered scans that follow.
     """
-    reports = parse_reports(raw).filter(valid_position_rule())
+    extra = [k for k in keys if k != "mmsi"]
+    if parsed:
+        reports = raw.select(*[c for c in raw.columns if c not in MEASURES], *[nan_to_null(c).alias(c) for c in MEASURES])
+    else:
+        reports = _parse_with(raw, extra)
+    reports = reports.filter(valid_position_rule())
     reports = scan.add_time_chunk(reports, "timestamp", chunk_seconds)
-    return reports.repartition("mmsi", scan.CHUNK).dropDuplicates(["mmsi", scan.CHUNK, "msg_id"])
+    return reports.repartition(*keys, scan.CHUNK).dropDuplicates([*keys, scan.CHUNK, "msg_id"])
 
 
-def _vessel_stats(kept: DataFrame) -> DataFrame:
+def _vessel_stats(kept: DataFrame, keys: tuple[str, ...] = ("mmsi",)) -> DataFrame:
     """Per vessel: kept row count and medians of the valid measurements."""
     speed_ok = F.when(F.col("speed").between(0.0, MAX_SPEED_KNOTS), F.col("speed"))
     shore_ok = F.when(F.col("distance_from_shore") >= 0, F.col("distance_from_shore"))
     port_ok = F.when(F.col("distance_from_port") >= 0, F.col("distance_from_port"))
-    return kept.groupBy("mmsi").agg(
+    return kept.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("kept_rows"),
         F.median(speed_ok).alias("_speed_median"),
         F.median(shore_ok).alias("_shore_median"),
@@ -84,6 +99,8 @@ def clean_tracks(
     min_points: int = MIN_TRACK_POINTS,
     chunk_seconds: int = scan.DEFAULT_CHUNK_SECONDS,
     keep_chunk: bool = True,
+    keys: tuple[str, ...] = ("mmsi",),
+    parsed: bool = False,
 ) -> DataFrame:
     """Clean, de-duplicated tracks with repaired measurements.
 
@@ -97,19 +114,24 @@ def clean_tracks(
 
     The result carries a ``chunk`` column (time bucket) used to partition the
     ordered scans of later operators; drop it with ``keep_chunk=False``.
+    ``keys`` names the track (by default the vessel; the fleet analysis
+    cleans each (request, vessel) window separately). With ``parsed`` the
+    input already has normalised ids and parsed times.
     """
-    kept = kept_reports(raw, chunk_seconds)
-    stats = _vessel_stats(kept)
+    keys = tuple(keys)
+    kept = kept_reports(raw, chunk_seconds, keys=keys, parsed=parsed)
+    stats = _vessel_stats(kept, keys)
     kept = kept.withColumn("_course_ok", F.when(F.col("course").between(0.0, 360.0), F.col("course")))
-    filled = scan.fill_nearest(kept, "_course_ok", "_course_filled", 0.0)
+    filled = scan.fill_nearest(kept, "_course_ok", "_course_filled", 0.0, keys=keys)
     # Vessel statistics are attached through the small per-chunk table so the
-    # row side keeps its (mmsi, chunk) partitioning.
-    chunks = filled.select("mmsi", scan.CHUNK).distinct().join(stats, "mmsi")
-    out = filled.join(chunks, ["mmsi", scan.CHUNK]).filter(F.col("kept_rows") >= min_points)
+    # row side keeps its (vessel, chunk) partitioning.
+    chunks = filled.select(*keys, scan.CHUNK).distinct().join(stats, list(keys))
+    out = filled.join(chunks, [*keys, scan.CHUNK]).filter(F.col("kept_rows") >= min_points)
     speed = F.when(F.col("speed").between(0.0, MAX_SPEED_KNOTS), F.col("speed"))
     shore = F.when(F.col("distance_from_shore") >= 0, F.col("distance_from_shore"))
     port = F.when(F.col("distance_from_port") >= 0, F.col("distance_from_port"))
     cols = [
+        *[F.col(k) for k in keys if k != "mmsi"],
         F.col("msg_id"),
         F.col("mmsi"),
         F.col("timestamp"),
