@@ -54,12 +54,22 @@ def classification_report(confusion: DataFrame) -> DataFrame:
     def weighted(a, b):
         return ratio(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), F.col("n"))
 
+    def row(label, precision, recall, f1_score, support):
+        return F.struct(
+            F.lit(label).alias("label"),
+            precision.alias("precision"),
+            recall.alias("recall"),
+            f1_score.alias("f1"),
+            support.cast("long").alias("support"),
+        )
+
+    c = F.col
     rows = F.array(
-        F.struct(F.lit("0").alias("label"), F.col("p0").alias("precision"), F.col("r0").alias("recall"), F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2, (F.col("f0") + F.col("f1")) / 2, F.col("n")),
-        F.struct(F.lit("weighted avg"), weighted("p0", "p1"), weighted("r0", "r1"), weighted("f0", "f1"), F.col("n")),
-        F.struct(F.lit("accuracy"), F.col("acc"), F.col("acc"), F.col("acc"), F.col("n")),
+        row("0", c("p0"), c("r0"), c("f0"), c("s0")),
+        row("1", c("p1"), c("r1"), c("f1"), c("s1")),
+        row("macro avg", (c("p0") + c("p1")) / 2, (c("r0") + c("r1")) / 2, (c("f0") + c("f1")) / 2, c("n")),
+        row("weighted avg", weighted("p0", "p1"), weighted("r0", "r1"), weighted("f0", "f1"), c("n")),
+        row("accuracy", c("acc"), c("acc"), c("acc"), c("n")),
     )
     out = wide.select(F.inline(rows))
     return out.select("label", "precision", "recall", "f1", F.col("support").cast("long").alias("support"))
@@ -118,3 +128,36 @@ def accuracy_and_f1(scored: DataFrame, actual: str = "actual", predicted: str =
         F.when(2 * F.col("tp") + F.col("fp") + F.col("fn") > 0, 2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn"))).otherwise(F.lit(0.0)).alias("f1"),
         "tp", "fp", "fn", (F.col("n") - F.col("tp") - F.col("fp") - F.col("fn")).alias("tn"),
     )
+
+
+# Feature categories and the case-sensitive name fragments that place a
+# feature in them; a feature may fall in several categories.
+FEATURE_CATEGORIES = (
+    ("Speed", ("speed",)),
+    ("Course", ("course",)),
+    ("Distance", ("distance",)),
+    ("Temporal", ("hour", "night", "morning", "afternoon", "evening", "weekend")),
+    ("Movement", ("path_efficiency", "changes_per_hour", "area_covered")),
+    ("Trip", ("duration", "point_count")),
+)
+
+
+def importance_by_category(importances: DataFrame, feature: str = "feature", importance: str = "importance") -> DataFrame:
+    """Total importance and top feature (ties to the lower name) per non-empty category.
+
+    The category list is a small literal table joined by substring match, so
+    the importance table (one row per feature) is never collected.
+    """
+    spark = importances.sparkSession
+    pairs = [(cat, frag) for cat, frags in FEATURE_CATEGORIES for frag in frags]
+    cats = spark.createDataFrame(pairs, "category string, fragment string")
+    matched = (
+        importances.select(F.col(feature).alias("feature"), F.col(importance).cast("double").alias("importance"))
+        .join(F.broadcast(cats), F.col("feature").contains(F.col("fragment")))
+        .select("category", "feature", "importance")
+        .distinct()
+    )
+    return matched.groupBy("category").agg(
+        F.sum("importance").alias("total_importance"),
+        F.min_by("feature", F.struct(-F.col("importance"), F.col("feature"))).alias("top_feature"),
+    ).select("category", "total_importance", "top_feature")

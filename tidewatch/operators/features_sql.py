@@ -98,13 +98,20 @@ FROM ({steps_sql}) GROUP BY {keys} HAVING count(*) >= 3
 
 SERVING_FEATURES = _serving(CLEAN_STEPS, "mmsi")
 
-TRIP_SERVING_FEATURES = _serving(
+_TRIP_SERVING = _serving(
     _with_steps(VALID_TRIP_ROWS, "mmsi, trip_index"),
     "mmsi, trip_index",
     ", min(timestamp) AS start_time, max(timestamp) AS end_time, "
     "(epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 3.6e9 AS duration_hours, CAST(count(*) AS BIGINT) AS point_count",
 )
 
+TRIP_SERVING_FEATURES = f"""
+SELECT mmsi, trip_index, start_time, end_time, duration_hours, point_count, speed_mean, speed_min, speed_std, speed_q25,
+       speed_consistency, course_diff_mean, course_diff_max, course_diff_std, course_changes_per_hour,
+       distance_from_shore_min, distance_from_shore_q25, distance_from_port_min, distance_from_port_q25, lon_range, area_covered
+FROM ({_TRIP_SERVING})
+"""
+
 POINT_FEATURES = f"""
 SELECT c.msg_id, f.* FROM ({CLEAN_TRACKS}) c JOIN ({SERVING_FEATURES}) f USING (mmsi)
 """

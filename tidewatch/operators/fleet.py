@@ -7,11 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.rules import risk_level, vessel_risk_score, vessel_status
+from tidewatch.functions.rules import confidence_level, fishing_flag, risk_level, vessel_risk_score, vessel_status
 
 ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss"
 
 
+def classify_probability(scored: DataFrame, p: str = "p", threshold: float = 0.5, high: float = 0.9, medium: float = 0.8) -> DataFrame:
+    """Add ``fishing`` (p at or above the threshold) and ``confidence`` (high, medium or low)."""
+    return scored.withColumn("fishing", fishing_flag(p, threshold)).withColumn("confidence", confidence_level(p, high, medium))
+
+
 def fishing_summary(scored: DataFrame, keys: Sequence[str] = ("mmsi",)) -> DataFrame:
     """Per group: reports, flagged fishing reports, their percentage, mean probability and hours covered."""
     agg = scored.groupBy(*keys).agg(

@@ -27,6 +27,11 @@ SELECT WDPAID, PA_DEF, NO_TAKE, NAME, DESIG, DESIG_TYPE, IUCN_CAT, GIS_AREA, ACT
 FROM conv
 """
 
+# The zone table as the zone loader returns it.
+ZONE_TABLE = f"""
+SELECT WDPAID, PA_DEF, NO_TAKE, NAME, ACTIVITE_REG, REGULATI_1, geometry, min_x, max_x, min_y, max_y FROM ({LOAD_ZONES})
+"""
+
 # (zid, part) rows and their edges.
 ZONE_EDGES = f"""
 WITH zl AS (SELECT row_number() OVER () AS zid, * FROM ({LOAD_ZONES})),

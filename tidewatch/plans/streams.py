@@ -1,0 +1,2 @@
+"""Streaming jobs."""
+ingest_positions_stream = live_zone_alerts = latest_vessel_positions = None

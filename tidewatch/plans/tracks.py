@@ -127,6 +127,18 @@ def build_trip_features(spark: SparkSession, tables_dir: str, output_dir: str |
     return spark.read.parquet(out)
 
 
+def trip_feature_store(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the per-trip serving feature table and read it back with its stored types.
+
+    The write replaces any table already at ``output_dir``; the read-back
+    uses the written schema, so names, types, values and nulls round-trip.
+    """
+    out = output_dir or work_path(spark, "trip_feature_store")
+    trip_serving_features(spark, tables_dir).write.mode("overwrite").parquet(out)
+    stored = spark.read.parquet(out)
+    return stored.select("mmsi", "trip_index", "start_time", "point_count", "speed_mean")
+
+
 def trip_feature_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movement, temporal and spatial features of labelled trips of three or more reports.
 
