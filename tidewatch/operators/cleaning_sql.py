@@ -5,20 +5,25 @@ names, and compare with the Spark operators. Later reference queries build
 on ``CLEAN_TRACKS`` as a sub-query.
 """
 
-# Reports parsed as the operators parse them; each msg_id once.
-PARSED_REPORTS = """
-SELECT msg_id,
-       CASE WHEN trim(mmsi) = '' THEN NULL
+# Vessel id as normalised text, and report time parsed from its text forms.
+NORMALIZED_MMSI = """CASE WHEN trim(mmsi) = '' THEN NULL
             ELSE coalesce(CAST(CAST(floor(TRY_CAST(trim(mmsi) AS DECIMAL(38,6))) AS DECIMAL(38,0)) AS VARCHAR), trim(mmsi))
-       END AS mmsi,
-       coalesce(
+       END"""
+
+PARSED_TIME = """coalesce(
          CASE WHEN TRY_CAST(trim(timestamp) AS DOUBLE) IS NOT NULL
                    AND NOT isnan(TRY_CAST(trim(timestamp) AS DOUBLE))
                    AND abs(TRY_CAST(trim(timestamp) AS DOUBLE)) <= 253402300799
               THEN make_timestamp(CAST(TRY_CAST(trim(timestamp) AS DOUBLE) * 1000000 AS BIGINT)) END,
          CASE WHEN regexp_full_match(trim(timestamp), '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}Z?')
               THEN TRY_STRPTIME(substr(trim(timestamp), 1, 10) || ' ' || substr(trim(timestamp), 12, 8), '%Y-%m-%d %H:%M:%S') END
-       ) AS timestamp,
+       )"""
+
+# Reports parsed as the operators parse them; each msg_id once.
+PARSED_REPORTS = f"""
+SELECT msg_id,
+       {NORMALIZED_MMSI} AS mmsi,
+       {PARSED_TIME} AS timestamp,
        CASE WHEN isnan(lat) THEN NULL ELSE lat END AS lat,
        CASE WHEN isnan(lon) THEN NULL ELSE lon END AS lon,
        CASE WHEN isnan(speed) THEN NULL ELSE speed END AS speed,
