@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.parsing import nan_to_null, normalize_vessel_id, parse_report_time
 from tidewatch.operators import scan
+from tidewatch.operators.quantiles import aggregate_with_quantiles, quantiles
 
 TRACK_COLUMNS = [
     "msg_id",
@@ -86,12 +87,9 @@ def _vessel_stats(kept: DataFrame, keys: tuple[str, ...] = ("mmsi",)) -> DataFra
     speed_ok = F.when(F.col("speed").between(0.0, MAX_SPEED_KNOTS), F.col("speed"))
     shore_ok = F.when(F.col("distance_from_shore") >= 0, F.col("distance_from_shore"))
     port_ok = F.when(F.col("distance_from_port") >= 0, F.col("distance_from_port"))
-    return kept.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("kept_rows"),
-        F.median(speed_ok).alias("_speed_median"),
-        F.median(shore_ok).alias("_shore_median"),
-        F.median(port_ok).alias("_port_median"),
-    )
+    valid = kept.select(*keys, speed_ok.alias("_speed_ok"), shore_ok.alias("_shore_ok"), port_ok.alias("_port_ok"))
+    specs = [("_speed_ok", 0.5, "_speed_median"), ("_shore_ok", 0.5, "_shore_median"), ("_port_ok", 0.5, "_port_median")]
+    return aggregate_with_quantiles(valid, keys, [F.count(F.lit(1)).alias("kept_rows")], specs)
 
 
 def clean_tracks(
@@ -197,7 +195,7 @@ def trim_speed_outliers(raw: DataFrame, q: float = 0.999, approximate: bool = Fa
     if approximate:
         limit = rows.agg(F.percentile_approx(speed, q, accuracy).cast("double")).first()[0]
     else:
-        limit = rows.agg(F.percentile(speed, q)).first()[0]
+        limit = quantiles(rows.select(speed.alias("_speed")), [("_speed", q, "limit")])["limit"]
     if limit is None:
         return rows.filter(F.lit(False))
     return rows.filter(~F.isnan("speed") & (F.col("speed") >= 0) & (F.col("speed") <= F.lit(float(limit))))

@@ -23,6 +23,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.operators.quantiles import aggregate_with_quantiles
+
 SEED = 42
 VECTOR = "features"
 
@@ -394,9 +396,7 @@ def cluster_profile(trips: DataFrame, cluster: str = "cluster") -> DataFrame:
 def cluster_box_stats(trips: DataFrame, feature: str = "speed_mean", cluster: str = "cluster") -> DataFrame:
     """Per cluster: quartiles (linear), 1.5 IQR whiskers and the number of values outside them."""
     rows = trips.select(F.col(cluster).cast("int").alias("cluster"), F.col(feature).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    quart = rows.groupBy("cluster").agg(F.percentile("x", [0.25, 0.5, 0.75]).alias("_q")).select(
-        "cluster", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
-    )
+    quart = aggregate_with_quantiles(rows, ["cluster"], [], [("x", 0.25, "q1"), ("x", 0.5, "median"), ("x", 0.75, "q3")])
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     inside = (F.col("x") >= lo) & (F.col("x") <= hi)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.motion import MAJOR_TURN_DEG
+from tidewatch.operators.quantiles import aggregate_with_quantiles, quantiles
 
 # The fifteen serving features in the order the trained model expects them.
 SERVING_FEATURES = [
@@ -69,32 +70,23 @@ def _hours_between(first: Column, last: Column) -> Column:
     return (F.unix_micros(last) - F.unix_micros(first)) / F.lit(3.6e9)
 
 
-def seven_stats(col: str) -> tuple[list[Column], list[Column]]:
-    """Aggregates and the projection giving ``<col>_<stat>`` for the seven stats."""
-    pct = f"_{col}_pct"
+def seven_stats(col: str) -> tuple[list[Column], list, list[Column]]:
+    """Aggregates, quantile specs and the projection giving ``<col>_<stat>`` for the seven stats."""
     aggs = [
         F.avg(col).alias(f"{col}_mean"),
         F.stddev_samp(col).alias(f"{col}_std"),
         F.min(col).alias(f"{col}_min"),
         F.max(col).alias(f"{col}_max"),
-        F.percentile(col, [0.5, 0.25, 0.75]).alias(pct),
     ]
-    post = [
-        F.col(f"{col}_mean"),
-        F.col(f"{col}_std"),
-        F.col(f"{col}_min"),
-        F.col(f"{col}_max"),
-        F.col(pct)[0].alias(f"{col}_median"),
-        F.col(pct)[1].alias(f"{col}_q25"),
-        F.col(pct)[2].alias(f"{col}_q75"),
-    ]
-    return aggs, post
+    specs = [(col, 0.5, f"{col}_median"), (col, 0.25, f"{col}_q25"), (col, 0.75, f"{col}_q75")]
+    post = [F.col(f"{col}_{s}") for s in STATS]
+    return aggs, specs, post
 
 
 def basic_stats(df: DataFrame, column: str = "speed", keys: Sequence[str] = ("mmsi",)) -> DataFrame:
     """mean, std (sample), min, max, median, q25, q75 of ``column`` per group."""
-    aggs, post = seven_stats(column)
-    out = df.groupBy(*keys).agg(*aggs).select(*keys, *post)
+    aggs, specs, post = seven_stats(column)
+    out = aggregate_with_quantiles(df, keys, aggs, specs).select(*keys, *post)
     return out.select(*keys, *[F.col(f"{column}_{s}").alias(s) for s in STATS])
 
 
@@ -108,25 +100,28 @@ def serving_features(steps: DataFrame, keys: Sequence[str] = ("mmsi",), min_poin
     With ``extra``, adds start_time, end_time, duration_hours and point_count.
     """
     major = F.col("course_diff") > MAJOR_TURN_DEG
-    agg = steps.groupBy(*keys).agg(
+    aggs = [
         F.count(F.lit(1)).alias("point_count"),
         F.min("timestamp").alias("start_time"),
         F.max("timestamp").alias("end_time"),
         F.avg("speed").alias("speed_mean"),
         F.min("speed").alias("speed_min"),
         F.stddev_samp("speed").alias("_speed_std"),
-        F.percentile("speed", 0.25).alias("speed_q25"),
         F.avg("course_diff").alias("course_diff_mean"),
         F.max("course_diff").alias("course_diff_max"),
         F.stddev_samp("course_diff").alias("_course_diff_std"),
         F.count_if(major).alias("_major"),
         F.min("distance_from_shore").alias("distance_from_shore_min"),
-        F.percentile("distance_from_shore", 0.25).alias("distance_from_shore_q25"),
         F.min("distance_from_port").alias("distance_from_port_min"),
-        F.percentile("distance_from_port", 0.25).alias("distance_from_port_q25"),
         (F.max("lon") - F.min("lon")).alias("lon_range"),
         (F.max("lat") - F.min("lat")).alias("_lat_range"),
-    )
+    ]
+    specs = [
+        ("speed", 0.25, "speed_q25"),
+        ("distance_from_shore", 0.25, "distance_from_shore_q25"),
+        ("distance_from_port", 0.25, "distance_from_port_q25"),
+    ]
+    agg = aggregate_with_quantiles(steps, keys, aggs, specs)
     agg = agg.filter(F.col("point_count") >= min_points)
     hours = _hours_between(F.col("start_time"), F.col("end_time"))
     speed_std = F.coalesce(F.col("_speed_std"), F.lit(0.0))
@@ -159,10 +154,10 @@ def serving_features(steps: DataFrame, keys: Sequence[str] = ("mmsi",), min_poin
 
 def movement_features(steps: DataFrame, keys: Sequence[str] = ("trip_id",), min_points: int = 3) -> DataFrame:
     """Twenty movement measures per trip of at least ``min_points`` rows."""
-    speed_aggs, speed_post = seven_stats("speed")
-    turn_aggs, turn_post = seven_stats("course_diff")
+    speed_aggs, speed_specs, speed_post = seven_stats("speed")
+    turn_aggs, turn_specs, turn_post = seven_stats("course_diff")
     order = F.struct("timestamp", "msg_id")
-    agg = steps.groupBy(*keys).agg(
+    aggs = [
         F.count(F.lit(1)).alias("_n"),
         *speed_aggs,
         *turn_aggs,
@@ -173,7 +168,8 @@ def movement_features(steps: DataFrame, keys: Sequence[str] = ("trip_id",), min_
         F.max_by(F.struct("lat", "lon"), order).alias("_last"),
         F.sum("step_distance").alias("_path"),
         F.avg("hours").alias("avg_time_between_points"),
-    )
+    ]
+    agg = aggregate_with_quantiles(steps, keys, aggs, speed_specs + turn_specs)
     agg = agg.filter(F.col("_n") >= min_points)
     dlat = F.col("_last.lat") - F.col("_first.lat")
     dlon = F.col("_last.lon") - F.col("_first.lon")
@@ -211,14 +207,15 @@ def temporal_features(rows: DataFrame, keys: Sequence[str] = ("trip_id",)) -> Da
 
 def spatial_features(rows: DataFrame, keys: Sequence[str] = ("trip_id",)) -> DataFrame:
     """Seven stats of both distances, coordinate ranges and the covered box area."""
-    shore_aggs, shore_post = seven_stats("distance_from_shore")
-    port_aggs, port_post = seven_stats("distance_from_port")
-    agg = rows.groupBy(*keys).agg(
+    shore_aggs, shore_specs, shore_post = seven_stats("distance_from_shore")
+    port_aggs, port_specs, port_post = seven_stats("distance_from_port")
+    aggs = [
         *shore_aggs,
         *port_aggs,
         (F.max("lat") - F.min("lat")).alias("lat_range"),
         (F.max("lon") - F.min("lon")).alias("lon_range"),
-    )
+    ]
+    agg = aggregate_with_quantiles(rows, keys, aggs, shore_specs + port_specs)
     return agg.select(*keys, *shore_post, *port_post, "lat_range", "lon_range", (F.col("lat_range") * F.col("lon_range")).alias("area_covered"))
 
 
@@ -228,17 +225,17 @@ def trip_features(steps: DataFrame, min_points: int = 5, label_share: float = 0.
     ``steps`` are labelled trip rows (``trip_id``, ``is_fishing_binary``) with
     per-trip step columns. All expressions run in one aggregation per trip.
     """
-    speed_aggs, speed_post = seven_stats("speed")
-    turn_aggs, turn_post = seven_stats("course_diff")
-    shore_aggs, shore_post = seven_stats("distance_from_shore")
-    port_aggs, port_post = seven_stats("distance_from_port")
+    speed_aggs, speed_specs, speed_post = seven_stats("speed")
+    turn_aggs, turn_specs, turn_post = seven_stats("course_diff")
+    shore_aggs, shore_specs, shore_post = seven_stats("distance_from_shore")
+    port_aggs, port_specs, port_post = seven_stats("distance_from_port")
     order = F.struct("timestamp", "msg_id")
     h = F.hour("timestamp")
 
     def share(cond: Column) -> Column:
         return F.avg(cond.cast("double"))
 
-    agg = steps.groupBy("trip_id", "mmsi").agg(
+    aggs = [
         F.min("timestamp").alias("start_time"),
         F.max("timestamp").alias("end_time"),
         F.count(F.lit(1)).alias("point_count"),
@@ -262,7 +259,9 @@ def trip_features(steps: DataFrame, min_points: int = 5, label_share: float = 0.
         *port_aggs,
         (F.max("lat") - F.min("lat")).alias("lat_range"),
         (F.max("lon") - F.min("lon")).alias("lon_range"),
-    )
+    ]
+    specs = speed_specs + turn_specs + shore_specs + port_specs
+    agg = aggregate_with_quantiles(steps, ["trip_id", "mmsi"], aggs, specs)
     agg = agg.filter(F.col("point_count") >= min_points)
     hours = _hours_between(F.col("start_time"), F.col("end_time"))
     dlat = F.col("_last.lat") - F.col("_first.lat")
@@ -325,10 +324,7 @@ def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict:
     """Median of each column's non-null, non-NaN values (one aggregate row)."""
     if not columns:
         return {}
-    row = df.agg(
-        *[F.median(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))).alias(c) for c in columns]
-    ).first()
-    return {c: row[c] for c in columns}
+    return quantiles(df, [(c, 0.5, c) for c in columns])
 
 
 def validate_features(features: DataFrame, columns: Sequence[str] = tuple(SERVING_FEATURES), keys: Sequence[str] = ("mmsi",)) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewatch.operators.quantiles import aggregate_with_quantiles
+
 
 def _clean(c: str, dtype: str) -> F.Column:
     col = F.col(c)
@@ -25,25 +27,31 @@ def column_profile(df: DataFrame, approximate: bool = False, accuracy: int = 10_
     """
     aggs = []
     numeric = []
+    specs = []
     for name, dtype in df.dtypes:
         v = _clean(name, dtype)
         aggs.append(F.count_if(v.isNull()).alias(f"{name}__nulls"))
         if dtype in ("double", "float"):
             numeric.append(name)
-            q = (
-                F.percentile_approx(v, [0.5, 0.25, 0.75], accuracy)
-                if approximate
-                else F.percentile(v, [0.5, 0.25, 0.75])
-            )
             aggs += [
                 F.count(v).alias(f"{name}__count"),
                 F.avg(v).alias(f"{name}__mean"),
                 F.stddev_samp(v).alias(f"{name}__std"),
                 F.min(v).alias(f"{name}__min"),
                 F.max(v).alias(f"{name}__max"),
-                q.cast("array<double>").alias(f"{name}__q"),
             ]
-    wide = df.agg(*aggs)
+            if approximate:
+                aggs.append(F.percentile_approx(v, [0.5, 0.25, 0.75], accuracy).cast("array<double>").alias(f"{name}__q"))
+            else:
+                specs += [(name, p, f"{name}__q{i}") for i, p in enumerate((0.5, 0.25, 0.75))]
+    if approximate:
+        wide = df.agg(*aggs)
+    else:
+        # Exact quantiles of the whole table come from the size-aware selection.
+        wide = aggregate_with_quantiles(df, [], aggs, specs)
+        wide = wide.select(
+            "*", *[F.array(*[F.col(f"{n}__q{i}") for i in range(3)]).alias(f"{n}__q") for n in numeric]
+        )
     rows = []
     for name, dtype in df.dtypes:
         if name in numeric:

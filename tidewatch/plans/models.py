@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.rules import DEFAULT_CONFIDENCE, DEFAULT_THRESHOLD
 from tidewatch.operators import cleaning, evaluation, features, learning, sampling, trips
+from tidewatch.operators.quantiles import aggregate_with_quantiles, quantiles
 from tidewatch.plans import common
 from tidewatch.plans import tracks as track_jobs
 from tidewatch.session import work_path
@@ -181,7 +182,7 @@ def group_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def point_model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled cleaned reports within the speed-outlier rule, with calendar parts."""
     raw = common.raw_positions(spark, tables_dir)
-    limit = raw.dropDuplicates(["msg_id"]).agg(F.percentile(F.when(~F.isnan("speed"), F.col("speed")), 0.999)).first()[0]
+    limit = quantiles(raw.dropDuplicates(["msg_id"]).select("speed"), [("speed", 0.999, "limit")])["limit"]
     rows = cleaning.calendar_parts(common.labelled(spark, tables_dir))
     rows = rows.filter((F.col("speed") >= 0) & (F.col("speed") <= F.lit(float(limit if limit is not None else -1.0))))
     return rows.withColumn("label", F.col("is_fishing_binary").cast("double"))
@@ -234,5 +235,5 @@ def duration_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quartiles of trip duration over the test vessels' trips of five or more reports."""
     summary = trips.trip_label_summary(common.labelled_trips(spark, tables_dir)).filter(F.col("point_count") >= 5)
     test = summary.join(labelled_vessel_split(spark, tables_dir).filter(F.col("split") == "test"), "mmsi", "left_semi")
-    q = F.percentile("duration_hours", [0.25, 0.5, 0.75])
-    return test.agg(q.alias("_q")).select(F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
+    specs = [("duration_hours", 0.25, "q25"), ("duration_hours", 0.5, "q50"), ("duration_hours", 0.75, "q75")]
+    return aggregate_with_quantiles(test, [], [], specs).select("q25", "q50", "q75")
