@@ -83,18 +83,31 @@ def seven_stats(col: str) -> tuple[list[Column], list, list[Column]]:
     return aggs, specs, post
 
 
-def basic_stats(df: DataFrame, column: str = "speed", keys: Sequence[str] = ("mmsi",)) -> DataFrame:
-    """mean, std (sample), min, max, median, q25, q75 of ``column`` per group."""
+def basic_stats(df: DataFrame, column: str = "speed", keys: Sequence[str] = ("mmsi",), sizes: tuple | None = None) -> DataFrame:
+    """mean, std (sample), min, max, median, q25, q75 of ``column`` per group.
+
+    ``sizes`` is an optional ``(table, keys)`` whose per-key row counts bound
+    the groups' sizes (see :func:`aggregate_with_quantiles`).
+    """
     aggs, specs, post = seven_stats(column)
-    out = aggregate_with_quantiles(df, keys, aggs, specs).select(*keys, *post)
+    out = _aggregate(df, keys, aggs, specs, sizes).select(*keys, *post)
     return out.select(*keys, *[F.col(f"{column}_{s}").alias(s) for s in STATS])
 
 
+def _aggregate(df: DataFrame, keys: Sequence[str], aggs: list[Column], specs: list, sizes: tuple | None) -> DataFrame:
+    if sizes is None:
+        return aggregate_with_quantiles(df, keys, aggs, specs)
+    source, size_keys = sizes
+    return aggregate_with_quantiles(df, keys, aggs, specs, size_source=source, size_keys=size_keys)
+
+
 def _consistency(mean: Column, std: Column) -> Column:
     return F.when(mean > 0, F.lit(1.0) - std / mean).otherwise(F.lit(1.0))
 
 
-def serving_features(steps: DataFrame, keys: Sequence[str] = ("mmsi",), min_points: int = 3, extra: bool = False) -> DataFrame:
+def serving_features(
+    steps: DataFrame, keys: Sequence[str] = ("mmsi",), min_points: int = 3, extra: bool = False, sizes: tuple | None = None
+) -> DataFrame:
     """The fifteen serving features per group of at least ``min_points`` rows.
 
     With ``extra``, adds start_time, end_time, duration_hours and point_count.
@@ -121,7 +134,7 @@ def serving_features(steps: DataFrame, keys: Sequence[str] = ("mmsi",), min_poin
         ("distance_from_shore", 0.25, "distance_from_shore_q25"),
         ("distance_from_port", 0.25, "distance_from_port_q25"),
     ]
-    agg = aggregate_with_quantiles(steps, keys, aggs, specs)
+    agg = _aggregate(steps, keys, aggs, specs, sizes)
     agg = agg.filter(F.col("point_count") >= min_points)
     hours = _hours_between(F.col("start_time"), F.col("end_time"))
     speed_std = F.coalesce(F.col("_speed_std"), F.lit(0.0))
@@ -152,7 +165,7 @@ def serving_features(steps: DataFrame, keys: Sequence[str] = ("mmsi",), min_poin
     return out.select(*keys, *SERVING_FEATURES)
 
 
-def movement_features(steps: DataFrame, keys: Sequence[str] = ("trip_id",), min_points: int = 3) -> DataFrame:
+def movement_features(steps: DataFrame, keys: Sequence[str] = ("trip_id",), min_points: int = 3, sizes: tuple | None = None) -> DataFrame:
     """Twenty movement measures per trip of at least ``min_points`` rows."""
     speed_aggs, speed_specs, speed_post = seven_stats("speed")
     turn_aggs, turn_specs, turn_post = seven_stats("course_diff")
@@ -169,7 +182,7 @@ def movement_features(steps: DataFrame, keys: Sequence[str] = ("trip_id",), min_
         F.sum("step_distance").alias("_path"),
         F.avg("hours").alias("avg_time_between_points"),
     ]
-    agg = aggregate_with_quantiles(steps, keys, aggs, speed_specs + turn_specs)
+    agg = _aggregate(steps, keys, aggs, speed_specs + turn_specs, sizes)
     agg = agg.filter(F.col("_n") >= min_points)
     dlat = F.col("_last.lat") - F.col("_first.lat")
     dlon = F.col("_last.lon") - F.col("_first.lon")
@@ -205,7 +218,7 @@ def temporal_features(rows: DataFrame, keys: Sequence[str] = ("trip_id",)) -> Da
     )
 
 
-def spatial_features(rows: DataFrame, keys: Sequence[str] = ("trip_id",)) -> DataFrame:
+def spatial_features(rows: DataFrame, keys: Sequence[str] = ("trip_id",), sizes: tuple | None = None) -> DataFrame:
     """Seven stats of both distances, coordinate ranges and the covered box area."""
     shore_aggs, shore_specs, shore_post = seven_stats("distance_from_shore")
     port_aggs, port_specs, port_post = seven_stats("distance_from_port")
@@ -215,11 +228,11 @@ def spatial_features(rows: DataFrame, keys: Sequence[str] = ("trip_id",)) -> Dat
         (F.max("lat") - F.min("lat")).alias("lat_range"),
         (F.max("lon") - F.min("lon")).alias("lon_range"),
     ]
-    agg = aggregate_with_quantiles(rows, keys, aggs, shore_specs + port_specs)
+    agg = _aggregate(rows, keys, aggs, shore_specs + port_specs, sizes)
     return agg.select(*keys, *shore_post, *port_post, "lat_range", "lon_range", (F.col("lat_range") * F.col("lon_range")).alias("area_covered"))
 
 
-def trip_features(steps: DataFrame, min_points: int = 5, label_share: float = 0.5) -> DataFrame:
+def trip_features(steps: DataFrame, min_points: int = 5, label_share: float = 0.5, sizes: tuple | None = None) -> DataFrame:
     """The 52-column trip table: descriptors and label, movement, temporal and spatial features.
 
     ``steps`` are labelled trip rows (``trip_id``, ``is_fishing_binary``) with
@@ -261,7 +274,7 @@ def trip_features(steps: DataFrame, min_points: int = 5, label_share: float = 0.
         (F.max("lon") - F.min("lon")).alias("lon_range"),
     ]
     specs = speed_specs + turn_specs + shore_specs + port_specs
-    agg = aggregate_with_quantiles(steps, ["trip_id", "mmsi"], aggs, specs)
+    agg = _aggregate(steps, ["trip_id", "mmsi"], aggs, specs, sizes)
     agg = agg.filter(F.col("point_count") >= min_points)
     hours = _hours_between(F.col("start_time"), F.col("end_time"))
     dlat = F.col("_last.lat") - F.col("_first.lat")

@@ -47,12 +47,17 @@ def heavy_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int) -> Dat
     return counts.select(*keys)
 
 
-def _percentiles(df: DataFrame, keys: Sequence[str], specs: Sequence[Spec]) -> list[Column]:
-    def value(v: str) -> Column:
+def _percentiles(specs: Sequence[Spec]) -> tuple[list[Column], list[Column]]:
+    """One exact ``percentile`` aggregate per column (all its probabilities), and the projection naming each."""
+    by_column: dict[str, list[tuple[float, str]]] = {}
+    for v, p, name in specs:
+        by_column.setdefault(v, []).append((float(p), name))
+    aggs, post = [], []
+    for j, (v, wanted) in enumerate(by_column.items()):
         c = F.col(v).cast("double")
-        return F.when(~F.isnan(c), c)
-
-    return [F.percentile(value(v), float(p)).alias(name) for v, p, name in specs]
+        aggs.append(F.percentile(F.when(~F.isnan(c), c), [p for p, _ in wanted]).alias(f"_pq{j}"))
+        post += [F.col(f"_pq{j}")[i].alias(name) for i, (_, name) in enumerate(wanted)]
+    return aggs, post
 
 
 def _long_values(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -148,15 +153,17 @@ def _heavy_quantiles(df: DataFrame, keys: list[str], specs: Sequence[Spec]) -> D
     )
 
 
-def _batched_heavy_quantiles(df: DataFrame, keys: list[str], heavy: DataFrame, specs: Sequence[Spec]) -> DataFrame:
+def _batched_heavy_quantiles(
+    df: DataFrame, keys: list[str], heavy: DataFrame, size_keys: list[str], specs: Sequence[Spec]
+) -> DataFrame:
     """Quantiles of the large groups, in batches small enough to broadcast their targets."""
     n_heavy = heavy.count()
     per_group = 2 * len(specs)
     batches = max(1, math.ceil(n_heavy * per_group / MAX_BROADCAST_TARGETS))
     out = None
     for b in range(batches):
-        part = heavy if batches == 1 else heavy.filter(F.pmod(F.xxhash64(*keys), F.lit(batches)) == b)
-        rows = _attach(df, part, keys)
+        part = heavy if batches == 1 else heavy.filter(F.pmod(F.xxhash64(*size_keys), F.lit(batches)) == b)
+        rows = _attach(df, part, size_keys)
         result = _heavy_quantiles(rows, keys, specs)
         out = result if out is None else out.unionByName(result)
     return out
@@ -168,22 +175,35 @@ def aggregate_with_quantiles(
     aggs: Sequence[Column],
     specs: Sequence[Spec],
     max_group_rows: int | None = None,
+    size_source: DataFrame | None = None,
+    size_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """``groupBy(keys).agg(*aggs)`` plus exact linear quantiles ``(value column, p, name)``.
 
     Groups of ``max_group_rows`` rows or fewer are aggregated in one pass;
     larger groups get their quantiles from the distributed selection.
     Nulls and NaN are skipped; a group with no value gets null.
+
+    Group sizes are counted on ``size_source`` grouped by ``size_keys`` (by
+    default ``df`` and ``keys``). A cheaper table whose counts bound the
+    groups' sizes may be given, e.g. stored tracks keyed by vessel for groups
+    that are trips of those vessels; ``size_keys`` must be a subset of ``keys``.
     """
     df, group = _with_group(df, keys)
     limit = DEFAULT_MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
-    heavy = heavy_groups(df, group, limit) if specs else None
+    if size_source is None or not keys:
+        source, skeys = df, group
+    else:
+        source, skeys = size_source, list(size_keys or keys)
+    heavy = heavy_groups(source, skeys, limit) if specs else None
+    q_aggs, q_post = _percentiles(specs)
     if heavy is None:
-        out = df.groupBy(*group).agg(*aggs, *_percentiles(df, group, specs))
+        out = df.groupBy(*group).agg(*aggs, *q_aggs)
+        out = out.select(*[c for c in out.columns if not c.startswith("_pq")], *q_post)
     else:
-        light_rows = df.join(F.broadcast(heavy), group, "left_anti")
-        light = light_rows.groupBy(*group).agg(*_percentiles(light_rows, group, specs))
-        large = _batched_heavy_quantiles(df, group, heavy, specs)
+        light_rows = df.join(F.broadcast(heavy), skeys, "left_anti")
+        light = light_rows.groupBy(*group).agg(*q_aggs).select(*group, *q_post)
+        large = _batched_heavy_quantiles(df, group, heavy, skeys, specs)
         quant = light.unionByName(large)
         base = df.groupBy(*group).agg(*aggs) if aggs else df.select(*group).distinct()
         out = base.join(quant, group, "left")

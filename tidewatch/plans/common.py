@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,20 @@ def raw_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_positions(spark, tables_dir)
 
 
+_stored_tracks: dict[tuple[str, str], DataFrame] = {}
+
+
 def tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned tracks (with the ``chunk`` partitioning column)."""
-    return cleaning.clean_tracks(raw_positions(spark, tables_dir))
+    """Cleaned tracks (with the ``chunk`` partitioning column), stored once per session and folder.
+
+    Most jobs start from the cleaned tracks; the first one in a session
+    writes them to the checkpoint folder and later ones read that copy, so
+    cleaning runs once and lost executors recompute from storage.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    if key not in _stored_tracks:
+        _stored_tracks[key] = materialize(cleaning.clean_tracks(raw_positions(spark, tables_dir)))
+    return _stored_tracks[key]
 
 
 def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def fleet_stages(spark: SparkSession, tables_dir: str, model_path: str | None =
     raw = common.raw_positions(spark, tables_dir)
     vessels = req.request_vessels(read_requests(spark, tables_dir))
     recent = req.requested_recent_points(vessels, raw)
-    tracks = cleaning.clean_tracks(recent, keys=KEYS, parsed=True)
+    tracks = common.materialize(cleaning.clean_tracks(recent, keys=KEYS, parsed=True))
     path = model_path or models.serving_model_path(spark, tables_dir)
     scored = models.score_tracks(spark, tracks, path, keys=KEYS, prediction_time=ANALYSIS_TIME)
     pts = scored.withColumn("_pk", F.concat_ws(":", F.col("request_id").cast("string"), F.col("msg_id").cast("string")))

@@ -155,7 +155,7 @@ def score_tracks(
 
     model, meta = learning.load_model(spark, model_path)
     steps = motion.step_deltas(tracks, keys=list(keys))
-    per_group = features.require_valid_features(features.serving_features(steps, keys=list(keys)))
+    per_group = features.require_valid_features(features.serving_features(steps, keys=list(keys), sizes=(tracks, list(keys))))
     scores = learning.score_groups(model, meta, per_group, list(keys))
     return tracks.drop("is_fishing").join(scores, list(keys)).withColumn("prediction_time", F.lit(prediction_time).cast("timestamp"))
 

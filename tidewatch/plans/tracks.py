@@ -14,6 +14,11 @@ IMPUTE_COLUMNS = features.MOVEMENT_FEATURES + features.TEMPORAL_FEATURES + [
 ]
 
 
+def _vessel_sizes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """The stored cleaned tracks keyed by vessel: their counts bound every vessel or trip group."""
+    return common.tracks(spark, tables_dir), ["mmsi"]
+
+
 def clean_tracks(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the cleaned track table and the rejected vessels; return the written tracks.
 
@@ -77,7 +82,7 @@ def trip_label_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def serving_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.serving_features(common.vessel_steps(spark, tables_dir))
+    return features.serving_features(common.vessel_steps(spark, tables_dir), sizes=_vessel_sizes(spark, tables_dir))
 
 
 TRIP_SERVING_COLUMNS = [
@@ -90,21 +95,23 @@ TRIP_SERVING_COLUMNS = [
 
 def trip_serving_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     steps = motion.step_deltas(valid_trip_rows(spark, tables_dir), keys=["mmsi", "trip_index"])
-    return features.serving_features(steps, keys=["mmsi", "trip_index"], extra=True).select(*TRIP_SERVING_COLUMNS)
+    return features.serving_features(steps, keys=["mmsi", "trip_index"], extra=True, sizes=_vessel_sizes(spark, tables_dir)).select(
+        *TRIP_SERVING_COLUMNS
+    )
 
 
 def point_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     steps = common.vessel_steps(spark, tables_dir)
-    per_vessel = features.serving_features(steps)
+    per_vessel = features.serving_features(steps, sizes=_vessel_sizes(spark, tables_dir))
     return steps.select("msg_id", "mmsi").join(per_vessel, "mmsi").select("msg_id", "mmsi", *features.SERVING_FEATURES)
 
 
 def basic_stats(spark: SparkSession, tables_dir: str, column: str = "speed") -> DataFrame:
-    return features.basic_stats(common.tracks(spark, tables_dir), column, ["mmsi"])
+    return features.basic_stats(common.tracks(spark, tables_dir), column, ["mmsi"], sizes=_vessel_sizes(spark, tables_dir))
 
 
 def movement_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.movement_features(common.labelled_trip_steps(spark, tables_dir))
+    return features.movement_features(common.labelled_trip_steps(spark, tables_dir), sizes=_vessel_sizes(spark, tables_dir))
 
 
 def temporal_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,12 +119,12 @@ def temporal_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spatial_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.spatial_features(common.labelled_trips(spark, tables_dir))
+    return features.spatial_features(common.labelled_trips(spark, tables_dir), sizes=_vessel_sizes(spark, tables_dir))
 
 
 def trip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 52-column trip table over labelled trips of five or more reports."""
-    return features.trip_features(common.labelled_trip_steps(spark, tables_dir))
+    return features.trip_features(common.labelled_trip_steps(spark, tables_dir), sizes=_vessel_sizes(spark, tables_dir))
 
 
 def build_trip_features(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -144,7 +151,7 @@ def trip_feature_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One aggregation per trip gives all three groups at once.
     """
-    return features.trip_features(common.labelled_trip_steps(spark, tables_dir), min_points=3)
+    return features.trip_features(common.labelled_trip_steps(spark, tables_dir), min_points=3, sizes=_vessel_sizes(spark, tables_dir))
 
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
