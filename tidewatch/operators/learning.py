@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -83,14 +84,18 @@ def cross_validate(trips: DataFrame, features: Sequence[str], k: int = 5, trees:
     """Vessel-disjoint k-fold validation: per fold test trips, accuracy and class-1 F1, plus fold 0 with means and population stds."""
     folds = deal_folds(trips, k, vessel)
     data = trips.join(folds, vessel)
-    rows = []
-    for fold in range(1, k + 1):
+
+    def run_fold(fold: int) -> tuple[int, int, float, float]:
         train = data.filter(F.col("fold") != fold)
         test = data.filter(F.col("fold") == fold)
         model = forest(features, trees=trees, depth=depth).fit(train)
         scored = fishing_probability(model, test).withColumn("predicted", evaluation.predicted_class("p"))
         m = evaluation.accuracy_and_f1(scored, actual=LABEL).first()
-        rows.append((fold, int(m["n"]), float(m["accuracy"]), float(m["f1"])))
+        return fold, int(m["n"]), float(m["accuracy"]), float(m["f1"])
+
+    # Folds are independent fits; submitting them from threads lets Spark run their jobs side by side.
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        rows = list(pool.map(run_fold, range(1, k + 1)))
     spark = trips.sparkSession
     per_fold = spark.createDataFrame(rows, "fold int, test_trips bigint, accuracy double, f1 double")
     summary = per_fold.agg(
