@@ -41,7 +41,9 @@ def forest(features: Sequence[str], trees: int = 100, depth: int = 10, min_insta
 def fishing_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Adds ``p``, the probability of class 1; the model's own columns are dropped."""
     scored = model.transform(rows)
-    return scored.withColumn("p", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
+    # A forest fitted on one class only has a one-element probability vector: P(fishing) is then 0.
+    p = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+    return scored.withColumn("p", p).drop("features", "rawPrediction", "probability", "prediction")
 
 
 def importances(model: PipelineModel, features: Sequence[str], spark: SparkSession) -> DataFrame:
