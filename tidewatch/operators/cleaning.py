@@ -95,7 +95,7 @@ def _vessel_stats(kept: DataFrame, keys: tuple[str, ...] = ("mmsi",), sizes: Dat
 def clean_tracks(
     raw: DataFrame,
     min_points: int = MIN_TRACK_POINTS,
-    chunk_seconds: int = scan.DEFAULT_CHUNK_SECONDS,
+    chunk_seconds: int | None = None,
     keep_chunk: bool = True,
     keys: tuple[str, ...] = ("mmsi",),
     parsed: bool = False,
@@ -111,12 +111,15 @@ def clean_tracks(
     * vessels with fewer than ``min_points`` kept rows are dropped.
 
     The result carries a ``chunk`` column (time bucket) used to partition the
-    ordered scans of later operators; drop it with ``keep_chunk=False``.
+    ordered scans of later operators; drop it with ``keep_chunk=False``. By
+    default the chunk width adapts to the busiest vessel's report rate.
     ``keys`` names the track (by default the vessel; the fleet analysis
     cleans each (request, vessel) window separately). With ``parsed`` the
     input already has normalised ids and parsed times.
     """
     keys = tuple(keys)
+    if chunk_seconds is None:
+        chunk_seconds = scan.adaptive_chunk_seconds(raw) if "received_at" in raw.columns else scan.DEFAULT_CHUNK_SECONDS
     kept = kept_reports(raw, chunk_seconds, keys=keys, parsed=parsed)
     # Raw rows per track bound the kept rows, and are counted without the de-duplication shuffle.
     sizes = raw.select(*[normalize_vessel_id("mmsi").alias("mmsi") if k == "mmsi" and not parsed else F.col(k) for k in keys])

@@ -34,6 +34,35 @@ DEFAULT_CHUNK_SECONDS = 6 * 3600
 ORDER = ("timestamp", "msg_id")
 
 
+# Target rows in one (vessel, chunk) window partition, and the narrowest chunk allowed.
+TARGET_CHUNK_ROWS = 1_000_000
+MIN_CHUNK_SECONDS = 60
+
+
+def adaptive_chunk_seconds(
+    raw: DataFrame,
+    key: str = "mmsi",
+    time: str = "received_at",
+    target_rows: int = TARGET_CHUNK_ROWS,
+    widest: int = DEFAULT_CHUNK_SECONDS,
+) -> int:
+    """A chunk width that keeps the busiest vessel's chunks near ``target_rows`` rows.
+
+    The densest vessel's report rate (rows per second over its span of
+    arrival times) comes from one aggregate per vessel, combined map-side;
+    the width is ``target_rows`` divided by that rate, between one minute
+    and ``widest``. Chunk width only splits work; it never changes results.
+    """
+    per_vessel = raw.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        (F.unix_seconds(F.max(time)) - F.unix_seconds(F.min(time))).alias("_span"),
+    )
+    rate = per_vessel.agg(F.max(F.col("_n") / F.greatest(F.col("_span"), F.lit(1)))).first()[0]
+    if not rate:
+        return widest
+    return int(max(MIN_CHUNK_SECONDS, min(widest, target_rows / rate)))
+
+
 def time_chunk(ts: Column | str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.unix_micros(col) / F.lit(chunk_seconds * 1_000_000)).cast("long")
