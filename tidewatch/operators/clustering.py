@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -64,10 +65,16 @@ def _ml_vectors(df: DataFrame, vector: str) -> DataFrame:
 def kmeans_fit(df: DataFrame, k: int, vector: str = VECTOR, starts: int = 10, seed: int = SEED, max_iter: int = 100):
     """Best of ``starts`` seeded k-means fits by within-cluster sum of squares."""
     data = _ml_vectors(df, vector)
-    best = None
-    for i in range(starts):
+
+    def fit(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="_vec", predictionCol="cluster").fit(data)
-        cost = model.summary.trainingCost
+        return model, model.summary.trainingCost
+
+    # The starts are independent fits; threads let Spark run their jobs side by side.
+    with ThreadPoolExecutor(max_workers=starts) as pool:
+        fits = list(pool.map(fit, range(starts)))
+    best = None
+    for model, cost in fits:
         if best is None or cost < best[1]:
             best = (model, cost)
     return best

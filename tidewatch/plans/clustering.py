@@ -15,6 +15,8 @@ checkpoint folder first.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,11 +60,11 @@ def _score_clustering(clustered: DataFrame, exact_limit: int = EXACT_SILHOUETTE_
     return sil, ch
 
 
-def choose_k(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = KS) -> DataFrame:
-    """Inertia, silhouette and Calinski-Harabasz for each k; the best silhouette is chosen."""
+def _k_scores(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = KS) -> tuple[DataFrame, dict[int, DataFrame]]:
+    """Scores per k and the stored clustering of each k."""
     vectors = scaled_vectors(spark, tables_dir)
-    rows = []
-    for k in ks:
+
+    def score(k: int):
         model, cost = C.kmeans_fit(vectors, k)
         clustered = common.materialize(
             model.transform(vectors.withColumn("_vec", C.array_to_vector(C.VECTOR))).select(
@@ -70,16 +72,27 @@ def choose_k(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = KS) ->
             )
         )
         sil, ch = _score_clustering(clustered)
-        rows.append((k, float(cost), sil, ch))
+        return (k, float(cost), sil, ch), clustered
+
+    # Each k is independent; a few run side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        results = list(pool.map(score, ks))
+    rows = [r for r, _ in results]
     best = None
     for k, _, sil, _ in rows:
         if sil is not None and (best is None or sil > best[1]):
             best = (k, sil)
     chosen = best[0] if best else None
-    return spark.createDataFrame(
+    table = spark.createDataFrame(
         [(k, inertia, sil, ch, k == chosen) for k, inertia, sil, ch in rows],
         "k int, inertia double, silhouette double, calinski_harabasz double, chosen boolean",
     )
+    return table, {r[0]: c for r, c in results}
+
+
+def choose_k(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = KS) -> DataFrame:
+    """Inertia, silhouette and Calinski-Harabasz for each k; the best silhouette is chosen."""
+    return _k_scores(spark, tables_dir, ks)[0]
 
 
 def pca(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,9 +196,9 @@ def cluster_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row per cluster: the chosen k, the profile measures and a behaviour name.
     """
-    scores = choose_k(spark, tables_dir)
+    scores, clusterings = _k_scores(spark, tables_dir)
     k = scores.filter("chosen").first()["k"]
-    clusters = kmeans(spark, tables_dir, k)
+    clusters = clusterings[k].select("trip_id", "cluster")
     trips = trip_table(spark, tables_dir).join(clusters, "trip_id")
     profile = common.materialize(C.cluster_profile(trips))
     names = C.interpret_clusters(profile)
