@@ -51,8 +51,19 @@ def vessel_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return motion.step_deltas(tracks(spark, tables_dir), keys=["mmsi"])
 
 
+_stored_zones: dict[tuple[str, str], DataFrame] = {}
+
+
 def zone_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zones.load_zones(read_zones(spark, tables_dir), read_zone_attributes(spark, tables_dir))
+    """Marine zones in degrees with bounding boxes, stored once per session and folder.
+
+    Spatial joins read the zones several times (edges, attributes, parts);
+    the stored copy is read instead of re-parsing and re-projecting polygons.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    if key not in _stored_zones:
+        _stored_zones[key] = materialize(zones.load_zones(read_zones(spark, tables_dir), read_zone_attributes(spark, tables_dir)))
+    return _stored_zones[key]
 
 
 def drop_helpers(df: DataFrame) -> DataFrame:
