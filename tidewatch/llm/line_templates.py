@@ -25,29 +25,46 @@ KEPT_PERCENT = 80
 FIELD = "<*>"
 
 
-def _words(line: Column) -> Column:
-    """The words of a line; digits count as a variable field."""
-    return F.filter(F.split(F.regexp_replace(line, "[0-9]+", "#"), r"[\x20\t\r\x0b\f]+"), lambda w: w != "")
+#: The lines to look at again are marked in so many bitmaps of 4 KB, whatever their number.
+BITMAPS = 256
+_BITS = BITMAPS * 32768
 
 
 def _lines(docs: DataFrame, text_col: str) -> DataFrame:
     """Lines of at least MIN_WORDS words, with their leaf and their surroundings.
 
-    ``around`` has the leading letters of the lines before and after. It tells
-    lines that recur in different documents from lines of copied documents,
-    which recur together with their neighbours.
+    Words are what stands between spaces, and each number in them counts as the
+    same. ``around`` has the leading letters of the lines before and after. It
+    tells lines that recur in different documents from lines of copied
+    documents, which recur together with their neighbours.
     """
-    split = docs.select(F.col("doc_id"), F.xxhash64(text_col).alias("text_key"), F.split(text_col, "\n").alias("lines"))
+    lines = F.split(F.regexp_replace(text_col, "[0-9]+", "#"), "\n")
+    split = docs.select(F.col("doc_id"), F.xxhash64(text_col).alias("text_key"), lines.alias("lines"))
     start = lambda at: F.substring(F.get("lines", at), 1, 12)
+    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     return (
         split.select("*", F.posexplode("lines").alias("at", "line"))
-        .select("doc_id", "text_key", "at", F.xxhash64(start(F.col("at") - 1), start(F.col("at") + 1)).alias("around"), _words(F.col("line")).alias("words"))
-        .where(F.size("words") >= MIN_WORDS)
-        .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)))
-        .withColumn("line_key", F.xxhash64("words"))
+        .select("doc_id", "text_key", "at", F.xxhash64(start(F.col("at") - 1), start(F.col("at") + 1)).alias("around"), "line", spaces.alias("spaces"))
+        .where(F.col("spaces") >= MIN_WORDS - 1)
+        .withColumn("leaf", F.xxhash64("spaces", F.substring_index("line", " ", LEADING)))
+        .withColumn("line_key", F.xxhash64("line"))
+        .drop("spaces")
     )
 
 
+def _marked(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The lines whose ``line_key`` is among ``keys``, and a few others with the same mark.
+
+    The marks have a fixed size, so they can go to every task; this keeps most
+    lines out of the exact join that follows.
+    """
+    number = F.pmod("line_key", F.lit(_BITS)) + 1
+    marks = keys.groupBy(F.bitmap_bucket_number(number).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("marks"))
+    placed = lines.withColumn("bucket", F.bitmap_bucket_number(number)).withColumn("bit", F.bitmap_bit_position(number))
+    found = placed.join(F.broadcast(marks), "bucket")
+    return found.where("getbit(cast(conv(hex(substring(marks, int(bit div 8) + 1, 1)), 16, 10) as bigint), int(bit % 8)) = 1").drop("bucket", "bit", "marks")
+
+
 def _recurring(places: DataFrame, key: str) -> DataFrame:
     """Keys found in at least MIN_PLACES surroundings, and in one for every two documents or more.
 
@@ -77,7 +94,7 @@ def _templates(lines: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``doc_id``, ``text_key`` (hash of the text) and ``dropped`` (positions of recurring lines, from 0)."""
     found = _lines(docs, text_col)
-    lines = stored(found.drop("words"), "lines")
+    lines = stored(found.drop("line"), "lines")
     places = lines.groupBy("leaf", "line_key", "text_key").agg(F.min("around").alias("around"))
 
     # Leaves whose lines could share a template: seen in enough places, with different lines.
@@ -85,7 +102,8 @@ def recurring_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     leaves = leaves.where((F.col("n") >= MIN_PLACES) & (F.col("low") < F.col("high"))).select("leaf")
     open_places = stored(places.join(leaves, "leaf", "left_semi"), "open-leaves")
     weights = open_places.groupBy("line_key").agg(F.count("*").alias("weight"))
-    distinct = found.select("leaf", "line_key", "words").join(weights, "line_key").dropDuplicates(["line_key"])
+    texts = _marked(found.select("leaf", "line_key", "line"), weights).dropDuplicates(["line_key"])
+    distinct = texts.join(weights, "line_key").withColumn("words", F.split("line", " "))
     templates = stored(_templates(distinct), "templates")
     by_template = open_places.join(templates, "line_key").groupBy("template", "text_key").agg(F.min("around").alias("around"))
 
