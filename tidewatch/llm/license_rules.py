@@ -34,7 +34,9 @@ NAMES = [
     ("isc", "isc", "isc licen[sc]e"),
     ("bsd", "bsd", "(?:(?:new|simplified|modified|revised|original|[0234] clause) )?bsd(?: style)?(?: [0234] clause)? licen[sc]e"),
     ("gpl", "gnu", "gnu general public licen[sc]e"),
-    ("gpl", "gpl", "(?:gnu )?gpl ?v?[123](?: 0)?(?: only| or later)?"),
+    ("gpl", "gpl", "(?:gnu )?gpl(?: v?[123](?: 0)?)?(?: only| or later)?"),
+    ("gpl", "gplv2", "(?:gnu )?gplv2"),
+    ("gpl", "gplv3", "(?:gnu )?gplv3"),
     ("lgpl", "lesser", "(?:gnu )?lesser general public licen[sc]e"),
     ("lgpl", "library", "gnu library general public licen[sc]e"),
     ("agpl", "affero", "(?:gnu )?affero general public licen[sc]e"),
@@ -111,7 +113,7 @@ SENTENCES = [
     ("bsd", "redistributions", "redistributions of source code must retain the above copyright notice"),
     ("bsd", "redistributions", "redistributions in binary form must reproduce the above copyright notice"),
     ("bsd", "endorse", "may be used to endorse or promote products derived from this software"),
-    ("bsd", "acknowledgement", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("bsd", "advertising", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
     ("apache", "compliance", "you may not use this file except in compliance with the licen[sc]e"),
     ("apache", "limitations", "see the licen[sc]e for the specific language governing permissions and limitations"),
     ("apache", "perpetual", "perpetual worldwide non exclusive no charge royalty free irrevocable copyright licen[sc]e"),
@@ -142,17 +144,18 @@ SENTENCES = [
     ("bsd", "opensource", "opensource org licenses bsd [23] clause"),
     ("ofl", "scripts", "scripts sil org ofl"),
     ("proprietary", "proprietary", "proprietary and confidential"),
-    ("proprietary", "unauthorized", "unauthori[sz]ed (?:copying|reproduction|use|distribution)[a-z ]{0,60} is (?:strictly )?(?:prohibited|forbidden)"),
+    ("proprietary", "unauthorized", "unauthorized (?:copying|reproduction|use|distribution)[a-z ]{0,60} is (?:strictly )?(?:prohibited|forbidden)"),
+    ("proprietary", "unauthorised", "unauthorised (?:copying|reproduction|use|distribution)[a-z ]{0,60} is (?:strictly )?(?:prohibited|forbidden)"),
     ("proprietary", "reproduced", "no part of this [a-z]+ may be reproduced"),
-    ("proprietary", "permission", "(?:without|with) (?:the )?(?:express |prior |written |prior written |express written )+(?:permission|consent)"),
+    ("proprietary", "permission", "(?:without|with) (?:the )?(?:express |prior |written |prior written |express written )+permission"),
     ("proprietary", "consent", "without (?:the )?(?:express |prior |written |prior written |express written )+consent"),
     ("proprietary", "reserved", "(?:some|certain) rights reserved"),
     ("proprietary", "droits", "tous droits réservés"),
     ("proprietary", "rechte", "alle rechte vorbehalten"),
     ("proprietary", "derechos", "todos los derechos reservados"),
-    ("non-commercial", "commercial", "for (?:personal|research|educational|academic)(?: and| or| non)* (?:commercial )?(?:use|purposes) only"),
+    ("non-commercial", "only", "for (?:personal|research|educational|academic)(?: and| or| non)* (?:commercial )?(?:use|purposes) only"),
     ("non-commercial", "noncommercial", "for noncommercial (?:use|purposes)(?: only)?"),
-    ("no-ai", "training", "may not be used (?:for|to) (?:the )?(?:training|train)(?: of)? (?:ai|artificial intelligence|machine learning|language) models?"),
+    ("no-ai", "used", "may not be used (?:for|to) (?:the )?(?:training|train)(?: of)? (?:ai|artificial intelligence|machine learning|language) models?"),
     ("no-ai", "mining", "text and data mining (?:is|are) (?:not permitted|prohibited|reserved)"),
     ("copyright", "copyright", "copyright(?: c| ©)? (?:19|20)[0-9]{2}(?: (?:19|20)[0-9]{2})?"),
 ]
