@@ -113,7 +113,7 @@ def result_documents(results: DataFrame, violations: DataFrame, zone_counts: Dat
         F.col("success") & F.col("f").isNotNull(),
         F.struct(
             F.col("mmsi"),
-            F.lit(analysis_time).cast("timestamp").cast("string").alias("analysis_time"),
+            F.date_format(F.lit(analysis_time).cast("timestamp"), ISO_TIME).alias("analysis_time"),
             F.col("f").alias("total_fishing_points"),
             F.col("z").alias("fishing_in_mpa_points"),
             F.col("violation_detected"),
@@ -123,7 +123,7 @@ def result_documents(results: DataFrame, violations: DataFrame, zone_counts: Dat
     )
     doc = F.struct(
         F.col("mmsi"),
-        F.lit(analysis_time).cast("timestamp").cast("string").alias("analysis_time"),
+        F.date_format(F.lit(analysis_time).cast("timestamp"), ISO_TIME).alias("analysis_time"),
         F.col("success"),
         _iso("time_period_start").alias("time_period_start"),
         _iso("time_period_end").alias("time_period_end"),
@@ -134,4 +134,4 @@ def result_documents(results: DataFrame, violations: DataFrame, zone_counts: Dat
         F.col("risk_level"),
         F.col("error_message"),
     )
-    return joined.select(*keys, F.to_json(doc).alias("document"))
+    return joined.select(*keys, doc.alias("document"))

@@ -11,6 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,18 +69,40 @@ def kept_features(ranking: DataFrame) -> list[str]:
     return [r["feature"] for r in ranking.filter("kept").orderBy("rank").collect()]
 
 
+def fold_quotas(vessels_by_size: Sequence[tuple[int, int]], k: int) -> list[tuple[int, int, int, int]]:
+    """How many vessels of each trip count every fold gets: rows of trip count, fold, first and last rank.
+
+    The largest vessels are dealt first, each to the fold with the fewest trips.
+    """
+    totals, out = [0] * k, []
+    for size, vessels in sorted(vessels_by_size, reverse=True):
+        got = [0] * k
+        while vessels:
+            low = min(range(k), key=lambda f: totals[f])
+            # Folds that are level take turns, so whole turns can be dealt at once.
+            turns, to = (vessels // k, range(k)) if vessels >= k and max(totals) - totals[low] < size else (1, [low])
+            for f in to:
+                got[f] += turns
+                totals[f] += turns * size
+            vessels -= turns * len(to)
+        first = 1
+        for f in range(k):
+            if got[f]:
+                out.append((size, f + 1, first, first + got[f] - 1))
+            first += got[f]
+    return out
+
+
 def deal_folds(trips: DataFrame, k: int = 5, vessel: str = "mmsi") -> DataFrame:
-    """Fold number 1..k per vessel, dealt in snake order by descending trip count.
+    """Fold number 1..k per vessel, with trip counts as even as dealing whole vessels allows.
 
-    One row per vessel. Dealing 1..k, then k..1, and so on down the size
-    ranking keeps the folds' trip counts close.
+    The driver sees one row per distinct trip count, not the vessels.
     """
     sizes = trips.groupBy(vessel).agg(F.count(F.lit(1)).alias("_trips"))
-    order = Window.orderBy(F.col("_trips").desc(), F.col(vessel))
-    r = F.row_number().over(order) - 1
-    pos = F.pmod(r, F.lit(k))
-    fold = F.when(F.pmod(F.floor(r / k), F.lit(2)) == 0, pos).otherwise(F.lit(k - 1) - pos) + 1
-    return sizes.select(vessel, fold.cast("int").alias("fold"))
+    quotas = fold_quotas([(r["_trips"], r["count"]) for r in sizes.groupBy("_trips").count().collect()], k)
+    table = trips.sparkSession.createDataFrame(quotas, "_trips bigint, fold int, _first bigint, _last bigint")
+    ranked = sizes.withColumn("_rank", F.row_number().over(Window.partitionBy("_trips").orderBy(vessel)))
+    return ranked.join(table, "_trips").where("_rank between _first and _last").select(vessel, "fold")
 
 
 def cross_validate(trips: DataFrame, features: Sequence[str], k: int = 5, trees: int = 200, depth: int = 10, vessel: str = "mmsi") -> DataFrame:
@@ -133,8 +156,9 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
         text = spark.read.text(os.path.join(path, "metadata")).first()
         if text is not None:
             meta = json.loads(text[0])
-    except Exception:
-        meta = {}
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
     meta.setdefault("model_version", DEFAULT_MODEL_VERSION)
     meta.setdefault("classification_threshold", DEFAULT_THRESHOLD)
     thresholds = dict(DEFAULT_CONFIDENCE)

@@ -128,7 +128,9 @@ def histogram(df: DataFrame, column: str = "speed", bins: int = 30, by: str = "i
         return grid.select(by, "bin", F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"), F.lit(0).cast("long").alias("count"))
     width = (hi - lo) / bins
     x = F.col(column)
-    b = F.least(F.lit(bins), F.floor((x - F.lit(lo)) / F.lit(width)) + 1) if width > 0 else F.lit(1)
+    # The bin is found with the same edges that are returned, so that rounding cannot part them.
+    starts = F.array(*[F.lit(lo + i * width) for i in range(bins)])
+    b = F.size(F.filter(starts, lambda start: start <= x)) if width > 0 else F.lit(1)
     counts = df.filter(x.isNotNull()).groupBy(F.col(by).cast("int").alias(by), b.cast("int").alias("bin")).count()
     edges = grid.select(
         by, "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lo"),

@@ -50,8 +50,11 @@ WITH d AS (SELECT speed, CAST(is_fishing > 0 AS INTEGER) AS is_fishing_binary FR
 r AS (SELECT min(speed) AS lo, max(speed) AS hi, (max(speed) - min(speed)) / 30 AS w FROM d),
 grid AS (SELECT c.c AS is_fishing_binary, b.b AS bin FROM (VALUES (0), (1)) c(c), range(1, 31) b(b)),
 counts AS (
-  SELECT is_fishing_binary, CASE WHEN r.w > 0 THEN least(30, CAST(floor((speed - r.lo) / r.w) AS INTEGER) + 1) ELSE 1 END AS bin, count(*) AS n
-  FROM d, r WHERE speed IS NOT NULL GROUP BY ALL
+  SELECT d.is_fishing_binary, g.bin, count(*) AS n
+  FROM d, r, grid g
+  WHERE g.is_fishing_binary = d.is_fishing_binary
+    AND CASE WHEN r.w > 0 THEN d.speed >= r.lo + (g.bin - 1) * r.w AND (g.bin = 30 OR d.speed < r.lo + g.bin * r.w) ELSE g.bin = 1 AND d.speed IS NOT NULL END
+  GROUP BY ALL
 )
 SELECT g.is_fishing_binary, CAST(g.bin AS INTEGER) AS bin, r.lo + (g.bin - 1) * r.w AS lo,
        CASE WHEN g.bin = 30 THEN r.hi ELSE r.lo + g.bin * r.w END AS hi, CAST(coalesce(c.n, 0) AS BIGINT) AS count

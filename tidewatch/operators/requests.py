@@ -70,7 +70,7 @@ def select_vessels(requests: DataFrame, raw_positions: DataFrame) -> DataFrame:
     ids = request_vessels(requests).filter("valid_id").select("mmsi").distinct()
     reports = raw_positions.select("msg_id", normalize_vessel_id("mmsi").alias("mmsi"))
     found = reports.join(ids, "mmsi", "left_semi").dropDuplicates(["msg_id"])
-    missing = ids.join(reports.select("mmsi"), "mmsi", "left_anti")
+    missing = ids.join(reports.select("mmsi").distinct(), "mmsi", "left_anti")
     return found.select("mmsi", "msg_id", F.lit(True).alias("has_data")).unionByName(
         missing.select("mmsi", F.lit(None).cast("long").alias("msg_id"), F.lit(False).alias("has_data"))
     )

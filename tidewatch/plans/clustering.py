@@ -30,9 +30,6 @@ BEHAVIOUR_COLUMNS = ["speed_mean", "speed_std", "duration_hours"]
 DBSCAN_EPS = (0.3, 0.5, 0.7, 1.0)
 KS = tuple(range(2, 11))
 
-# Above this many trips, choose_k scores each k with the sampled silhouette.
-EXACT_SILHOUETTE_LIMIT = 50_000
-
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every numeric trip feature as a z-score (population deviation); constant columns 0."""
@@ -50,12 +47,9 @@ def kmeans(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     return C.kmeans(scaled_vectors(spark, tables_dir), k)
 
 
-def _score_clustering(clustered: DataFrame, exact_limit: int = EXACT_SILHOUETTE_LIMIT) -> tuple[float | None, float | None]:
-    n = clustered.count()
-    if n <= exact_limit:
-        sil = C.silhouette(clustered).first()["silhouette"]
-    else:
-        sil = C.silhouette_estimate(clustered).first()["silhouette"]
+def _score_clustering(clustered: DataFrame) -> tuple[float | None, float | None]:
+    """Silhouette over all trips, and Calinski-Harabasz."""
+    sil = C.silhouette(clustered).first()["silhouette"]
     ch = C.calinski_harabasz(clustered).first()["calinski_harabasz"]
     return sil, ch
 

@@ -108,13 +108,13 @@ def fleet_summary(spark: SparkSession, tables_dir: str, model_path: str | None =
 
 
 def fleet_report_json(spark: SparkSession, tables_dir: str, output_dir: str | None = None, model_path: str | None = None) -> DataFrame:
-    """Write one JSON result document per requested vessel; return the documents as read back."""
+    """Write one nested JSON result document per requested vessel; return the documents as read back."""
     s = fleet_stages(spark, tables_dir, model_path)
     results = common.materialize(_results(s))
     docs = fleet.result_documents(results, s["violations"], s["risk"], ANALYSIS_TIME, KEYS)
     out = output_dir or work_path(spark, "fleet_reports")
     docs.write.mode("overwrite").json(out)
-    return spark.read.schema("request_id bigint, mmsi string, document string").json(out)
+    return spark.read.schema(docs.schema).json(out)
 
 
 def zone_violations(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:

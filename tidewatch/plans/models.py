@@ -39,8 +39,8 @@ def row_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trip feature table with a 0/1 ``label`` and each trip's vessel split."""
-    table = track_jobs.trip_features(spark, tables_dir).withColumn("label", F.col("is_fishing").cast("double"))
+    """Features of all trips of three or more reports, with a 0/1 ``label`` and each trip's vessel split."""
+    table = track_jobs.trip_feature_inputs(spark, tables_dir).withColumn("label", F.col("is_fishing").cast("double"))
     return common.materialize(table.join(labelled_vessel_split(spark, tables_dir), "mmsi"))
 
 
@@ -236,4 +236,5 @@ def duration_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = trips.trip_label_summary(common.labelled_trips(spark, tables_dir)).filter(F.col("point_count") >= 5)
     test = summary.join(labelled_vessel_split(spark, tables_dir).filter(F.col("split") == "test"), "mmsi", "left_semi")
     specs = [("duration_hours", 0.25, "q25"), ("duration_hours", 0.5, "q50"), ("duration_hours", 0.75, "q75")]
-    return aggregate_with_quantiles(test, [], [], specs).select("q25", "q50", "q75")
+    # The outer aggregate gives a row of nulls where there are no trips.
+    return aggregate_with_quantiles(test, [], [], specs).agg(*[F.max(q).alias(q) for q in ("q25", "q50", "q75")])
