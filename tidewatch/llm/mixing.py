@@ -23,7 +23,7 @@ LARGEST_WEIGHT = 10
 #: The schedule of a round is worked out for all sources together, so their number is bounded.
 MAX_SOURCES = 200
 #: Rows that are numbered together in one task, about.
-SHARD_ROWS = 100_000
+SHARD_ROWS = 10_000
 
 # Which source gets each slot of a round. ``parts`` has the blocks of every source in the round, ``slots`` is their sum.
 _ROUND = """
