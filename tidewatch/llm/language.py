@@ -94,6 +94,8 @@ def identify(docs: DataFrame, dictionaries: Mapping[str, bytes], text_col: str =
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    # Else a filter on the verdict would encode every text a second time.
+    smallest = smallest.asNondeterministic()
     has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     found = F.when(has_letter, smallest(text_col)).otherwise(unknown) if names else unknown
     judged = docs.withColumn("_found", found)
