@@ -152,9 +152,10 @@ def clean_tracks(
 
 
 def rejected_vessels(raw: DataFrame, min_points: int = MIN_TRACK_POINTS) -> DataFrame:
-    """Vessels dropped for having fewer than ``min_points`` kept rows, with the count."""
-    kept = kept_reports(raw)
-    return kept.groupBy("mmsi").agg(F.count(F.lit(1)).alias("kept_rows")).filter(F.col("kept_rows") < min_points)
+    """Vessels dropped for having fewer than ``min_points`` kept rows, with the count (0 if none was kept)."""
+    kept = kept_reports(raw).groupBy("mmsi").agg(F.count(F.lit(1)).alias("kept_rows"))
+    vessels = raw.select(normalize_vessel_id("mmsi").alias("mmsi")).filter(F.col("mmsi").isNotNull()).distinct()
+    return vessels.join(kept, "mmsi", "left").na.fill(0, ["kept_rows"]).filter(F.col("kept_rows") < min_points)
 
 
 def track_quality(raw: DataFrame, min_points: int = MIN_TRACK_POINTS, min_span_hours: float = 0.5, min_range_deg: float = 0.001) -> DataFrame:

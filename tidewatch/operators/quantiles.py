@@ -12,9 +12,10 @@ reports. :func:`aggregate_with_quantiles` therefore splits groups by size:
   when an interval holds a single distinct value. Each round reads only the
   rows still inside an interval, stored to the checkpoint folder.
 
-The small table of wanted ranks meets the rows through a broadcast join after
-a check of its size; above the limit the large groups are handled in batches,
-so the rows of a large group are never shuffled to one task.
+The small table of wanted ranks meets the rows through a broadcast join. It has
+two rows at most for each large group and quantile, and above a limit the large
+groups are handled in batches; so the rows of a large group are never shuffled
+to one task.
 """
 
 from __future__ import annotations
@@ -188,6 +189,7 @@ def aggregate_with_quantiles(
     default ``df`` and ``keys``). A cheaper table whose counts bound the
     groups' sizes may be given, e.g. stored tracks keyed by vessel for groups
     that are trips of those vessels; ``size_keys`` must be a subset of ``keys``.
+    Only within keys that are large there are the groups themselves counted.
     """
     df, group = _with_group(df, keys)
     limit = DEFAULT_MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
@@ -196,6 +198,9 @@ def aggregate_with_quantiles(
     else:
         source, skeys = size_source, list(size_keys or keys)
     heavy = heavy_groups(source, skeys, limit) if specs else None
+    if heavy is not None and set(skeys) != set(group):
+        # A large vessel can consist of small trips: only groups that are large themselves count.
+        heavy, skeys = heavy_groups(df.join(F.broadcast(heavy), skeys, "left_semi"), group, limit), group
     q_aggs, q_post = _percentiles(specs)
     if heavy is None:
         out = df.groupBy(*group).agg(*aggs, *q_aggs)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidewatch.functions.rules import seeded_hash
 
 HASH_SPACE = 16**8
-BUCKET_BITS = 20
+#: Bits of the hash that are still open after each step of the search for a rank.
+LATER_BITS = (20, 10, 0)
 
 
 def sample_rows(df: DataFrame, n: int = 1000, seed: int = 42, key: str = "msg_id") -> DataFrame:
@@ -36,23 +37,23 @@ def row_split(df: DataFrame, test_share: float = 0.2, seed: int = 42, key: str =
 def smallest_k_threshold(hashed: DataFrame, k: int, key: str) -> tuple[int, str] | None:
     """The k-th smallest (``_h``, key) pair, found without sorting the whole table.
 
-    Counts per hash bucket (at most 4,096 rows) locate the bucket holding the
-    k-th value; only that bucket is then ordered.
+    Counts per leading bits of the hash (at most 4,096 rows each time) narrow
+    it down to one hash; only the few keys with that hash are then ordered.
     """
     if k <= 0:
         return None
-    buckets = (
-        hashed.groupBy(F.shiftright("_h", BUCKET_BITS).alias("_b")).count().orderBy("_b").collect()
-    )
-    seen = 0
-    for row in buckets:
-        if seen + row["count"] >= k:
-            rest = k - seen
-            inside = hashed.filter(F.shiftright("_h", BUCKET_BITS) == row["_b"]).orderBy("_h", key).limit(rest).collect()
-            last = inside[-1]
-            return last["_h"], last[key]
-        seen += row["count"]
-    return None
+    inside, left = hashed, k
+    for bits in LATER_BITS:
+        bucket = F.shiftright("_h", bits)
+        for row in inside.groupBy(bucket.alias("_b")).count().orderBy("_b").collect():
+            if left <= row["count"]:
+                inside = inside.filter(bucket == row["_b"])
+                break
+            left -= row["count"]
+        else:
+            return None
+    last = inside.orderBy(key).limit(left).collect()[-1]
+    return last["_h"], last[key]
 
 
 def vessel_split(vessels: DataFrame, test_share: float = 0.2, seed: int = 42, key: str = "mmsi") -> DataFrame:
