@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import cleaning, motion, scan, trips, zones
 from tidewatch.session import ensure_checkpoint_dir, use_utc
-from tidewatch.sources.tables import read_positions, read_zone_attributes, read_zones
+from tidewatch.sources.tables import file_state, read_positions, read_zone_attributes, read_zones
 
 
 def raw_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,17 +15,22 @@ def raw_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_positions(spark, tables_dir)
 
 
-_stored_tracks: dict[tuple[str, str], DataFrame] = {}
+def stored_key(spark: SparkSession, tables_dir: str, *names: str) -> tuple:
+    """Names a result of the session by the state of the tables it was made from."""
+    return (spark.sparkContext.applicationId, tables_dir, *[file_state(spark, tables_dir, name) for name in names])
+
+
+_stored_tracks: dict[tuple, DataFrame] = {}
 
 
 def tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned tracks (with the ``chunk`` partitioning column), stored once per session and folder.
+    """Cleaned tracks (with the ``chunk`` partitioning column), stored once per session and state of the table.
 
     Most jobs start from the cleaned tracks; the first one in a session
     writes them to the checkpoint folder and later ones read that copy, so
     cleaning runs once and lost executors recompute from storage.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    key = stored_key(spark, tables_dir, "positions")
     if key not in _stored_tracks:
         _stored_tracks[key] = materialize(cleaning.clean_tracks(raw_positions(spark, tables_dir)))
     return _stored_tracks[key]
@@ -51,16 +54,16 @@ def vessel_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return motion.step_deltas(tracks(spark, tables_dir), keys=["mmsi"])
 
 
-_stored_zones: dict[tuple[str, str], DataFrame] = {}
+_stored_zones: dict[tuple, DataFrame] = {}
 
 
 def zone_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Marine zones in degrees with bounding boxes, stored once per session and folder.
+    """Marine zones in degrees with bounding boxes, stored once per session and state of the tables.
 
     Spatial joins read the zones several times (edges, attributes, parts);
     the stored copy is read instead of re-parsing and re-projecting polygons.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    key = stored_key(spark, tables_dir, "zones", "zone_attributes")
     if key not in _stored_zones:
         _stored_zones[key] = materialize(zones.load_zones(read_zones(spark, tables_dir), read_zone_attributes(spark, tables_dir)))
     return _stored_zones[key]

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POSITIONS_SCHEMA = T.StructType(
@@ -76,20 +78,34 @@ SCHEMAS = {
 }
 
 
-def table_path(folder: str, name: str) -> str:
-    return os.path.join(folder, f"{name}.parquet")
+def table_path(folder: str, name: str, kind: str = "parquet") -> str:
+    return os.path.join(folder, f"{name}.{kind}")
+
+
+def file_state(spark: SparkSession, folder: str, name: str) -> tuple:
+    """Number, size and latest change of a table's files: differs once the table has changed."""
+
+    def listed(kind: str) -> tuple:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(folder, name, kind))
+        return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime")).first())
+
+    try:
+        return listed("parquet")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return listed("csv")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` (or ``.csv``) with its declared columns."""
     schema = SCHEMAS.get(name)
-    parquet = table_path(folder, name)
-    csv = os.path.join(folder, f"{name}.csv")
-    if not os.path.exists(parquet) and os.path.exists(csv):
-        if schema is None:
-            raise ValueError(f"no declared schema for CSV table {name}")
-        return spark.read.schema(schema).csv(csv, header=True)
-    df = spark.read.parquet(parquet)
+    try:
+        df = spark.read.parquet(table_path(folder, name))
+    except AnalysisException as exc:
+        if schema is None or exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.schema(schema).csv(table_path(folder, name, "csv"), header=True)
     if schema is None:
         return df
     missing = [f.name for f in schema.fields if f.name not in df.columns]
