@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ZONE_KEY = "zone_key"
@@ -200,6 +200,23 @@ def _segment_distance(px: Column, py: Column) -> Column:
     return F.sqrt((px - cx) * (px - cx) + (py - cy) * (py - cy))
 
 
+def _within_reach(cell_edges: DataFrame, cell_deg: float) -> DataFrame:
+    """Each cell's distinct edges without those that are nearest to no point of the cell.
+
+    No point of a cell is farther from its nearest edge than the cell's
+    farthest corner is from any one vertex. So an edge whose bounding box is
+    farther from the cell than the least such distance can go.
+    """
+    size = F.lit(cell_deg)
+    west, south = F.col("bcx") * size, F.col("bcy") * size
+    farthest = lambda v, low: F.greatest(F.abs(v - low), F.abs(v - low - size))
+    apart = lambda a, b, low: F.greatest(F.lit(0.0), F.least(a, b) - low - size, low - F.greatest(a, b))
+    reach = F.min(F.hypot(farthest(F.col("x1"), west), farthest(F.col("y1"), south))).over(Window.partitionBy("bcx", "bcy"))
+    away = F.hypot(apart(F.col("x1"), F.col("x2"), west), apart(F.col("y1"), F.col("y2"), south))
+    near = cell_edges.withColumn("_reach", reach).filter(away <= F.col("_reach") + 1e-9)
+    return near.drop("_reach").distinct()
+
+
 def nearest_zone_distance(
     points: DataFrame,
     zones: DataFrame,
@@ -214,8 +231,9 @@ def nearest_zone_distance(
 
     Per occupied grid cell (a bounded set, independent of the number of
     reports), the first pyramid level whose 3x3 neighbourhood holds an edge
-    bounds the distance by two cell diagonals; the edges within that bound
-    (a 7x7 neighbourhood at that level) are then measured exactly per point.
+    bounds the distance by two cell diagonals, which makes a 7x7 neighbourhood
+    at that level enough. Of its edges, only those that can be nearest to some
+    point of the cell are then measured exactly per point.
     """
     edges = zone_edges(zones).select(ZONE_KEY, "x1", "y1", "x2", "y2")
     level_col = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")
@@ -264,7 +282,7 @@ def nearest_zone_distance(
         .select("*", offsets7.alias("o"))
         .select("bcx", "bcy", "level", (F.col("ccx") + F.col("o.dx")).alias("ecx"), (F.col("ccy") + F.col("o.dy")).alias("ecy"))
     )
-    cell_edges = search.join(e, ["level", "ecx", "ecy"]).select("bcx", "bcy", ZONE_KEY, "x1", "y1", "x2", "y2")
+    cell_edges = _within_reach(search.join(e, ["level", "ecx", "ecy"]).select("bcx", "bcy", "x1", "y1", "x2", "y2"), base_deg)
     _, on_edge = _crossing_and_on_edge(F.col("_px"), F.col("_py"))
     measured = F.when(on_edge, F.lit(0.0)).otherwise(_segment_distance(F.col("_px"), F.col("_py")))
     dist = pts.join(cell_edges, ["bcx", "bcy"]).groupBy("_pk").agg(F.min(measured).alias("_edge_dist"))

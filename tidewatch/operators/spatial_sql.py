@@ -138,9 +138,9 @@ def violations_sql(fishing_points_sql: str) -> str:
 WITH fp AS ({fishing_points_sql}), hits AS ({containment(fishing_points_sql)}), z AS ({ZONES_WITH_ID}),
 g AS (
   SELECT fp.mmsi, z.WDPAID, min(z.PA_DEF) AS mpa_name, min(fp.timestamp) AS entry_time, max(fp.timestamp) AS exit_time,
-         CAST(count(*) AS BIGINT) AS fishing_points, bool_or(coalesce(z.NO_TAKE = 'All', false)) AS no_take
+         CAST(count(DISTINCT fp.msg_id) AS BIGINT) AS fishing_points, bool_or(coalesce(z.NO_TAKE = 'All', false)) AS no_take
   FROM fp JOIN hits h ON fp.msg_id = h.msg_id JOIN z ON h.zid = z.zid
-  GROUP BY fp.mmsi, z.WDPAID HAVING count(*) >= 3
+  GROUP BY fp.mmsi, z.WDPAID HAVING count(DISTINCT fp.msg_id) >= 3
 )
 SELECT mmsi, CAST(WDPAID AS VARCHAR) AS mpa_id, mpa_name, entry_time, exit_time, fishing_points,
        (epoch_us(exit_time) - epoch_us(entry_time)) / 60000000.0 AS duration_minutes,
@@ -174,3 +174,23 @@ FROM j JOIN c USING (msg_id)
 WHERE j.WDPAID IS NOT NULL AND c.is_fishing > 0
 GROUP BY j.WDPAID, CAST(c.timestamp AS DATE)
 """
+
+ZONE_VISITS = f"""
+WITH c AS ({CLEAN_TRACKS}), hits AS ({containment(CLEAN_TRACKS)}), z AS ({ZONES_WITH_ID}),
+n AS (
+  SELECT msg_id, mmsi, timestamp, is_fishing, row_number() OVER w AS place,
+         coalesce(timestamp - lag(timestamp) OVER w > INTERVAL 4 HOUR, true) AS silence
+  FROM c WINDOW w AS (PARTITION BY mmsi ORDER BY timestamp, msg_id)
+),
+inside AS (SELECT DISTINCT n.*, z.WDPAID FROM n JOIN hits h ON n.msg_id = h.msg_id JOIN z ON h.zid = z.zid),
+entries AS (
+  SELECT *, silence OR coalesce(place - lag(place) OVER v > 1, true) AS enters
+  FROM inside WINDOW v AS (PARTITION BY mmsi, WDPAID ORDER BY place)
+),
+numbered AS (SELECT *, sum(enters::INT) OVER (PARTITION BY mmsi, WDPAID ORDER BY place) AS visit_no FROM entries)
+SELECT mmsi, CAST(WDPAID AS VARCHAR) AS mpa_id, CAST(visit_no AS INTEGER) AS visit_no,
+       min(timestamp) AS entry_time, max(timestamp) AS exit_time,
+       (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 60000000.0 AS duration_minutes,
+       CAST(count(*) AS BIGINT) AS point_count, CAST(count(*) FILTER (WHERE is_fishing > 0) AS BIGINT) AS fishing_points
+FROM numbered GROUP BY mmsi, WDPAID, visit_no
+"""
