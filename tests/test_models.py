@@ -37,3 +37,17 @@ def test_reports_are_nested_documents(spark, small_dir, tmp_path):
     row = found.first()
     assert row.mmsi and "T" in row.analysis_time
     assert '"document":{' in spark.read.text(f"{tmp_path}/reports").first().value
+
+
+def test_trips_are_scored_like_tracks(spark, small_dir):
+    trips = {(r.mmsi, r.trip_index): r for r in models.trip_scores(spark, small_dir).collect()}
+    served = tracks.trip_serving_features(spark, small_dir).collect()
+    assert set(trips) == {(r.mmsi, r.trip_index) for r in served}
+    assert all(0 <= r.fishing_probability <= 1 for r in trips.values())
+    fleet_scores = {r.mmsi: r for r in models.score_fleet(spark, small_dir).dropDuplicates(["mmsi"]).collect()}
+    sizes = {r.mmsi: r["count"] for r in tracks.clean_tracks(spark, small_dir).groupBy("mmsi").count().collect()}
+    whole = [r for r in trips.values() if r.point_count == sizes[r.mmsi]]
+    assert whole
+    for r in whole:
+        s = fleet_scores[r.mmsi]
+        assert (r.fishing_probability, r.is_fishing, r.confidence) == (s.fishing_probability, s.is_fishing, s.confidence)

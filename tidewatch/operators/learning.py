@@ -180,7 +180,7 @@ def score_groups(model: PipelineModel, meta: dict, features: DataFrame, keys: Se
     missing = [n for n in names if n not in features.columns]
     if missing:
         raise ValueError(f"features {missing} are not available for scoring")
-    scored = fishing_probability(model, features.select(*keys, *names))
+    scored = fishing_probability(model, features.select(*dict.fromkeys([*keys, *names])))
     th = meta["confidence_thresholds"]
     return scored.select(
         *keys,

@@ -32,7 +32,7 @@ def fleet_stages(spark: SparkSession, tables_dir: str, model_path: str | None =
     """The intermediate tables of a fleet analysis, keyed by stage."""
     raw = common.raw_positions(spark, tables_dir)
     vessels = req.request_vessels(read_requests(spark, tables_dir))
-    recent = req.requested_recent_points(vessels, raw)
+    recent = common.materialize(req.requested_recent_points(vessels, raw))
     tracks = common.materialize(cleaning.clean_tracks(recent, keys=KEYS, parsed=True))
     path = model_path or models.serving_model_path(spark, tables_dir)
     scored = models.score_tracks(spark, tracks, path, keys=KEYS, prediction_time=ANALYSIS_TIME)
@@ -41,7 +41,7 @@ def fleet_stages(spark: SparkSession, tables_dir: str, model_path: str | None =
     joined = spatial.zone_join(
         pts.select("_pk", *KEYS, "timestamp", "lon", "lat", "fishing"), common.zone_table(spark, tables_dir), point_key="_pk"
     )
-    found = violations.zone_violations(joined, vessel=list(KEYS))
+    found = violations.zone_violations(joined, vessel=list(KEYS), point="_pk")
     risk = violations.zone_risk(joined, vessel=list(KEYS))
     summary = fleet.fishing_summary(scored, KEYS)
     present = recent.select(*KEYS).distinct().withColumn("_has_rows", F.lit(True))

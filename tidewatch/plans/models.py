@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,23 +63,24 @@ def train_trip_model(
     candidates: list[str] | None = None,
     output_dir: str | None = None,
     keep: int = 15,
+    validate: bool = True,
 ) -> DataFrame:
     """Train the trip classifier, keep its top features, cross-validate by vessel and save it.
 
     Returns one row of the stored metadata. ``candidates`` limits the
     features considered (the serving model uses the fifteen serving
-    features, which a vessel's track can always provide).
+    features, which a vessel's track can always provide). Without
+    ``validate`` there is no cross-validation, and its figures stay empty.
     """
     cols = list(candidates or TRIP_MODEL_FEATURES)
     table = _impute_fit_on_train(trip_table(spark, tables_dir), cols).na.fill(0.0, cols)
     train = table.filter(F.col("split") == "train")
     test = table.filter(F.col("split") == "test")
-    ranking = learning.select_features(train, cols, keep=keep)
-    chosen = learning.kept_features(ranking)
+    chosen = learning.kept_features(learning.select_features(train, cols, keep=keep)) if len(cols) > keep else cols
     model = learning.forest(chosen, trees=200, depth=10).fit(train)
     scored = learning.fishing_probability(model, test).withColumn("predicted", evaluation.predicted_class("p"))
     test_metrics = evaluation.accuracy_and_f1(scored, actual="label").first()
-    cv = learning.cross_validate(train, chosen).filter("fold = 0").first()
+    cv = learning.cross_validate(train, chosen).filter("fold = 0").first() if validate else None
     final_importance = learning.importances(model, chosen, spark).orderBy("rank").collect()
     metadata = {
         "model_version": learning.DEFAULT_MODEL_VERSION,
@@ -89,16 +89,15 @@ def train_trip_model(
         "feature_count": len(chosen),
         "training_date": dt.date.today().isoformat(),
         "test_accuracy": float(test_metrics["accuracy"]),
-        "cv_accuracy_mean": float(cv["accuracy"]),
-        "cv_accuracy_std": float(cv["accuracy_std"]),
-        "cv_f1_mean": float(cv["f1"]),
+        "cv_accuracy_mean": float(cv["accuracy"]) if cv else None,
+        "cv_accuracy_std": float(cv["accuracy_std"]) if cv else None,
+        "cv_f1_mean": float(cv["f1"]) if cv else None,
         "classification_threshold": DEFAULT_THRESHOLD,
         "confidence_thresholds": dict(DEFAULT_CONFIDENCE),
         "feature_importance": [[r["feature"], float(r["importance"])] for r in final_importance],
     }
     path = output_dir or work_path(spark, "models")
     learning.save_model(model, path, metadata)
-    _trained[(tables_dir, tuple(cols))] = path
     return model_metadata_row(spark, metadata)
 
 
@@ -124,11 +123,15 @@ def model_metadata_row(spark: SparkSession, meta: dict) -> DataFrame:
 
 
 def serving_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """Path of a trip model over the serving features, trained once per session and table folder."""
-    key = (tables_dir, tuple(features.SERVING_FEATURES))
+    """Path of a trip model over the serving features, for scoring without a model of one's own.
+
+    It is fitted once per session and state of the positions.
+    """
+    key = common.stored_key(spark, tables_dir, "positions")
     if key not in _trained:
-        digest = hashlib.sha1(tables_dir.encode()).hexdigest()[:10]
-        train_trip_model(spark, tables_dir, candidates=features.SERVING_FEATURES, output_dir=work_path(spark, "serving_model", digest))
+        path = work_path(spark, "serving_model")
+        train_trip_model(spark, tables_dir, candidates=features.SERVING_FEATURES, output_dir=path, validate=False)
+        _trained[key] = path
     return _trained[key]
 
 
@@ -169,6 +172,14 @@ def score_fleet(spark: SparkSession, tables_dir: str, model_path: str | None = N
     return score_tracks(spark, common.tracks(spark, tables_dir), path, prediction_time=prediction_time).select(*SCORE_COLUMNS)
 
 
+def trip_scores(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every valid trip with its own fishing probability, flag and confidence."""
+    model, meta = learning.load_model(spark, model_path or serving_model_path(spark, tables_dir))
+    per_trip = features.require_valid_features(track_jobs.trip_serving_features(spark, tables_dir))
+    about = ["mmsi", "trip_index", "start_time", "end_time", "duration_hours", "point_count"]
+    return learning.score_groups(model, meta, per_trip, about)
+
+
 def group_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five vessel-disjoint folds over the trip table with the fifteen selected features."""
     table = trip_table(spark, tables_dir)
