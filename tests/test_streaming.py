@@ -55,3 +55,23 @@ def test_ingest_and_latest_positions_survive_restart(spark):
     # Running again over the same landing folder changes nothing.
     again = {r["mmsi"]: r for r in streams.latest_vessel_positions(spark, landing + "/*", latest_dir).collect()}
     assert again == latest
+
+
+def test_alerts_count_a_report_once_in_overlapping_parcels_and_survive_restart(spark):
+    def square(west, east):
+        ring = [(west, 9.0), (east, 9.0), (east, 11.0), (west, 11.0), (west, 9.0)]
+        return [[ring]]
+
+    zones = spark.createDataFrame(
+        [(1, "a", square(19.0, 21.0)), (1, "b", square(19.5, 22.0)), (2, "a", square(30.0, 31.0))],
+        "WDPAID long, source_file string, geometry array<array<array<struct<x:double,y:double>>>>",
+    )
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "alerts")
+    _land(spark, landing, "part-0000", [_report(1, "111111111", 0), _report(2, "111111111", 10), _report(3, "111111111", 5, lon=25.0)])
+    assert streams.live_zone_alerts(spark, landing + "/*", zones, out).count() == 0
+    late = [_report(2, "111111111", 10), _report(4, "111111111", 30, received=60), _report(5, "111111111", 2, received=61)]
+    _land(spark, landing, "part-0001", late)
+    (alert,) = streams.live_zone_alerts(spark, landing + "/*", zones, out).collect()
+    minutes = [(t - T0).total_seconds() / 60 for t in (alert.first_time, alert.alert_time, alert.last_time)]
+    assert (alert.mmsi, alert.WDPAID, alert.fishing_points, minutes) == ("111111111", 1, 4, [0, 10, 30])

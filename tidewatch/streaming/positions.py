@@ -152,7 +152,11 @@ def latest_vessel_positions(spark: SparkSession, landing_dir: str, output_dir: s
 
 
 def _zone_part_cells(zones: DataFrame, cell_deg: float) -> DataFrame:
-    """Zone parts keyed by every grid cell their bounding box covers (a static join side)."""
+    """The parts of each zone id, by every grid cell that their bounding boxes cover (a static join side).
+
+    One row for a cell and zone id, so that a report meets a zone once even
+    where parcels of it overlap.
+    """
     parts = spatial.zone_parts(spatial.with_zone_key(zones)).join(
         spatial.with_zone_key(zones).select(spatial.ZONE_KEY, "WDPAID"), spatial.ZONE_KEY
     )
@@ -160,16 +164,17 @@ def _zone_part_cells(zones: DataFrame, cell_deg: float) -> DataFrame:
     def cell(v: Column) -> Column:
         return F.floor(v / F.lit(cell_deg)).cast("long")
 
-    return parts.select(
-        "WDPAID", "part", "p_min_x", "p_max_x", "p_min_y", "p_max_y",
+    placed = parts.select(
+        "WDPAID", F.struct("part", "p_min_x", "p_max_x", "p_min_y", "p_max_y").alias("part"),
         F.explode(F.sequence(cell(F.col("p_min_x")), cell(F.col("p_max_x")))).alias("_cx"),
         cell(F.col("p_min_y")).alias("_y0"), cell(F.col("p_max_y")).alias("_y1"),
-    ).select("*", F.explode(F.sequence("_y0", "_y1")).alias("_cy")).drop("_y0", "_y1")
+    ).select("*", F.explode(F.sequence("_y0", "_y1")).alias("_cy"))
+    return placed.groupBy("_cx", "_cy", "WDPAID").agg(F.collect_list("part").alias("parts"))
 
 
 _STRICTLY_INSIDE = """
-aggregate(
-  transform(part, r -> IF(size(r) > 0 AND (r[0].x != r[size(r) - 1].x OR r[0].y != r[size(r) - 1].y), concat(r, array(r[0])), r)),
+exists(parts, p -> lon BETWEEN p.p_min_x AND p.p_max_x AND lat BETWEEN p.p_min_y AND p.p_max_y AND aggregate(
+  transform(p.part, r -> IF(size(r) > 0 AND (r[0].x != r[size(r) - 1].x OR r[0].y != r[size(r) - 1].y), concat(r, array(r[0])), r)),
   named_struct('crossings', 0, 'edge', false),
   (acc, r) -> named_struct(
     'crossings', acc.crossings + size(filter(sequence(1, greatest(size(r) - 1, 1)), i -> size(r) > 1
@@ -179,7 +184,7 @@ aggregate(
         AND lon BETWEEN least(r[i - 1].x, r[i].x) AND greatest(r[i - 1].x, r[i].x)
         AND lat BETWEEN least(r[i - 1].y, r[i].y) AND greatest(r[i - 1].y, r[i].y)
         AND (r[i].x - r[i - 1].x) * (lat - r[i - 1].y) - (r[i].y - r[i - 1].y) * (lon - r[i - 1].x) = 0)),
-  acc -> acc.crossings % 2 = 1 AND NOT acc.edge)
+  acc -> acc.crossings % 2 = 1 AND NOT acc.edge))
 """
 
 
@@ -191,7 +196,6 @@ def _alert_updates(key, frames: Iterator[pd.DataFrame], state: GroupState) -> It
     else:
         count, first_us, last_us, earliest = 0, None, None, []
     for pdf in frames:
-        pdf = pdf.drop_duplicates("msg_id")
         if pdf.empty:
             continue
         times = pdf["event_us"].astype("int64")
@@ -236,7 +240,6 @@ def live_zone_alerts(
     )
     hits = (
         pts.join(cells, ["_cx", "_cy"])
-        .filter(F.col("lon").between(F.col("p_min_x"), F.col("p_max_x")) & F.col("lat").between(F.col("p_min_y"), F.col("p_max_y")))
         .filter(F.expr(_STRICTLY_INSIDE))
         .select("mmsi", "WDPAID", "msg_id", "event_us")
     )
