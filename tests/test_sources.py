@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tidewatch.operators import quantiles, sampling
 from tidewatch.plans import common
-from tidewatch.sources import tables
+from tidewatch.sources import csv_files, tables
+from tidewatch.sources.zone_exports import merge_zone_exports
 
 
 def test_csv_is_read_where_there_is_no_parquet(spark, small_dir, tmp_path):
@@ -49,3 +52,26 @@ def test_cut_off_of_the_smallest_hashes(spark):
     assert [sampling.smallest_k_threshold(df, k, "key") for k in range(1, 9)] == ordered
     assert sampling.smallest_k_threshold(df, 0, "key") is None
     assert sampling.smallest_k_threshold(df, 9, "key") is None
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "one+1.csv").write_text('request_id,mmsi_list,hours_back,requested_at\n1," 07,""x""\n é ",5,2024-03-01 00:00:00.123456\n')
+    (tmp_path / "two 2.csv").write_text('extra,hours_back,"requested_at",mmsi_list,request_id\r\nz,,2024-03-02 00:00:00,"",2\r\n')
+    (tmp_path / "empty.csv").write_text("")
+    found = csv_files.read_csv_table(spark, str(tmp_path), tables.REQUESTS_SCHEMA)
+    assert found.schema == tables.REQUESTS_SCHEMA
+    assert sorted(map(tuple, found.collect())) == [(1, ' 07,"x"\n é ', 5, dt.datetime(2024, 3, 1, 0, 0, 0, 123456)), (2, None, None, dt.datetime(2024, 3, 2))]
+    (tmp_path / "three.csv").write_text("request_id,hours_back,requested_at\n3,1,\n")
+    with pytest.raises(ValueError, match="1 of 3 CSV files"):
+        csv_files.read_csv_table(spark, str(tmp_path), tables.REQUESTS_SCHEMA)
+
+
+def test_zone_exports_with_different_columns(spark, tmp_path):
+    spark.sql("select 1L WDPAID, 2 MARINE, 'n' NAME").write.parquet(f"{tmp_path}/a")
+    with pytest.raises(ValueError, match="PA_DEF"):
+        merge_zone_exports(spark, str(tmp_path))
+    spark.sql("select '1' PA_DEF, explode(array(0, 1)) MARINE, 3L WDPAID, 'x' other").write.parquet(f"{tmp_path}/b")
+    merged = merge_zone_exports(spark, str(tmp_path))
+    assert merged.columns == tables.ZONES_SCHEMA.fieldNames()
+    assert sorted((r.WDPAID, r.MARINE, r.PA_DEF, r.NAME, r.geometry) for r in merged.collect()) == [(1, 2, None, "n", None), (3, 1, "1", None, None)]

@@ -187,6 +187,27 @@ def distinct_messages(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["msg_id"])
 
 
+def merge_station_copies(raw: DataFrame) -> DataFrame:
+    """One row per report, however many stations received it, with ``copies`` (its message ids).
+
+    Reports are the same if they agree in vessel, time and all measures, which
+    stay as received. The copy that arrived first gives ``msg_id`` and
+    ``received_at``. Without a readable time, only equal message ids are copies.
+    """
+    parsed = _parse_with(raw, ["received_at"])
+    content = ["mmsi", "timestamp", *MEASURES]
+    merged = parsed.groupBy(*content, F.when(F.col("timestamp").isNull(), F.col("msg_id")).alias("_alone")).agg(
+        F.min(F.struct("received_at", "msg_id")).alias("first"), F.count_distinct("msg_id").alias("copies")
+    )
+    return merged.select("first.msg_id", *content, "first.received_at", "copies")
+
+
+def vessel_id_aliases(raw: DataFrame) -> DataFrame:
+    """Every spelling of a vessel id as received, its normalised form and its number of rows."""
+    spellings = raw.groupBy(F.col("mmsi").alias("raw_mmsi")).agg(F.count(F.lit(1)).alias("row_count"))
+    return spellings.select("raw_mmsi", normalize_vessel_id("raw_mmsi").alias("mmsi"), "row_count")
+
+
 def trim_speed_outliers(raw: DataFrame, q: float = 0.999, approximate: bool = False, accuracy: int = 100_000) -> DataFrame:
     """Reports with 0 <= speed <= the table-wide ``q`` quantile of speed.
 

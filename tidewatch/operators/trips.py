@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.operators import scan
+from tidewatch.operators.quantiles import aggregate_with_quantiles
 
 MAX_GAP_HOURS = 4.0
 MIN_TRIP_POINTS = 5
@@ -70,3 +71,14 @@ def trip_label_summary(labelled_trips: DataFrame) -> DataFrame:
         F.avg("is_fishing_binary").alias("fishing_proportion"),
         F.sum("is_fishing_binary").cast("long").alias("fishing_points"),
     )
+
+
+def trip_overview(summary: DataFrame) -> DataFrame:
+    """One row over all trips of :func:`trip_label_summary`: counts, means and medians, each trip weighing the same."""
+    columns = ["point_count", "duration_hours", "fishing_proportion"]
+    aggs = [F.count(F.lit(1)).alias("trips"), F.count_distinct("mmsi").alias("vessels"), *[F.avg(c).alias(f"mean_{c}") for c in columns]]
+    medians = [(c, 0.5, f"median_{c}") for c in columns[:2]]
+    names = [f"mean_{c}" for c in columns] + [name for *_, name in medians]
+    # The outer aggregate gives a row where there are no trips.
+    found = aggregate_with_quantiles(summary, [], aggs, medians)
+    return found.agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("trips", "vessels")], *[F.max(c).alias(c) for c in names])

@@ -81,6 +81,21 @@ def trip_label_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.trip_label_summary(common.labelled_trips(spark, tables_dir))
 
 
+def trip_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many labelled trips and vessels there are, and what is typical of a trip."""
+    return trips.trip_overview(common.materialize(trip_label_summary(spark, tables_dir)))
+
+
+def merge_station_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw reports with those that several stations received merged into one."""
+    return cleaning.merge_station_copies(common.raw_positions(spark, tables_dir))
+
+
+def vessel_id_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All spellings of vessel ids in the raw reports, to audit how they are normalised."""
+    return cleaning.vessel_id_aliases(common.raw_positions(spark, tables_dir))
+
+
 def serving_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.serving_features(common.vessel_steps(spark, tables_dir), sizes=_vessel_sizes(spark, tables_dir))
 
@@ -142,8 +157,7 @@ def trip_feature_store(spark: SparkSession, tables_dir: str, output_dir: str | N
     """
     out = output_dir or work_path(spark, "trip_feature_store")
     trip_serving_features(spark, tables_dir).write.mode("overwrite").parquet(out)
-    stored = spark.read.parquet(out)
-    return stored.select("mmsi", "trip_index", "start_time", "point_count", "speed_mean")
+    return spark.read.parquet(out)
 
 
 def trip_feature_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewatch.sources.csv_files import read_csv_table
+
 POSITIONS_SCHEMA = T.StructType(
     [
         T.StructField("msg_id", T.LongType()),
@@ -105,7 +107,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     except AnalysisException as exc:
         if schema is None or exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.read.schema(schema).csv(table_path(folder, name, "csv"), header=True)
+        return read_csv_table(spark, table_path(folder, name, "csv"), schema)
     if schema is None:
         return df
     missing = [f.name for f in schema.fields if f.name not in df.columns]
