@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tidewatch.operators import clustering as C
+from tidewatch.operators import density
 
 
 def _rows(seed: int, n: int, dims: int, clusters: int):
@@ -100,13 +101,33 @@ def _brute_dbscan(rows, eps, min_samples):
     return labels
 
 
+def _dbscan(df, eps, min_samples):
+    return {r["trip_id"]: (r["cluster"], r["is_core"]) for r in density.dbscan(df, eps, min_samples).collect()}
+
+
 def test_dbscan_matches_brute_force(spark):
     rows = _rows(3, 80, 3, 3)
     df = spark.createDataFrame(rows, "trip_id string, cluster int, features array<double>").drop("cluster")
     for eps in (0.5, 0.9):
-        want = _brute_dbscan(rows, eps, 5)
-        got = {r["trip_id"]: (r["cluster"], r["is_core"]) for r in C.dbscan(df, eps, 5).collect()}
-        assert got == want
+        assert _dbscan(df, eps, 5) == _brute_dbscan(rows, eps, 5)
+
+
+def test_dbscan_of_dense_and_touching_groups(spark):
+    """Heaps of equal rows, groups linked by one pair of rows only, and rows exactly eps apart."""
+    rng = np.random.default_rng(8)
+    heaps = [[0.0, 0.0]] * 12 + [[0.5, 0.0]] * 12 + [[1.5, 0.0]] * 12 + [[2.0, 0.0], [1.0, 0.5]]
+    rings = [[5 + math.cos(t) * r, math.sin(t) * r] for r in (0.4, 1.0) for t in np.linspace(0, 6.2, 60)]
+    cloud = rng.normal([9.0, 3.0], 0.7, (120, 2)).tolist()
+    rows = [(f"t{i:03d}", 0, [float(x) for x in v]) for i, v in enumerate(heaps + rings + cloud)]
+    df = spark.createDataFrame(rows, "trip_id string, cluster int, features array<double>").drop("cluster").repartition(5)
+    for eps, least in ((0.5, 10), (0.3, 4)):
+        assert _dbscan(df, eps, least) == _brute_dbscan(rows, eps, least)
+
+
+def test_dbscan_of_odd_rows(spark):
+    df = spark.createDataFrame([("a", [None, 1.0]), ("b", None), ("c", [float("nan"), 0.0]), ("d", [1.0, 1.0])], "trip_id string, features array<double>")
+    assert _dbscan(df, 0.5, 1) == {"a": (-1, False), "b": (-1, False), "c": (-1, False), "d": (0, True)}
+    assert _dbscan(df.limit(0), 0.5, 1) == {}
 
 
 def test_standardize_laws(spark):

@@ -1,4 +1,4 @@
-"""Clustering of trips: scaling, k-means, cluster quality scores and density clusters.
+"""Clustering of trips: scaling, k-means and cluster quality scores.
 
 Vectors are ``array<double>`` columns for the operators written here and
 ML ``Vector`` columns only at the boundary of Spark ML estimators.
@@ -6,8 +6,6 @@ ML ``Vector`` columns only at the boundary of Spark ML estimators.
 All-pairs measures (silhouette) never emit pair rows: rows are dealt into
 blocks, each (left block, right block) pair meets in one task through a
 cogrouped shuffle, and the task returns per-row, per-cluster distance sums.
-Density clusters (DBSCAN) find neighbours through a grid of cells of width
-eps, so only pairs within eps are ever formed.
 """
 
 from __future__ import annotations
@@ -242,115 +240,6 @@ def inertia(df: DataFrame, vector: str = VECTOR, cluster: str = "cluster") -> Da
     return per.agg(F.coalesce(F.sum(F.col("nc") * F.col("vc")), F.lit(0.0)).alias("inertia"))
 
 
-# ---------------------------------------------------------------- density clusters
-
-def _cell(vector: Column, eps: float, dims: int) -> Column:
-    return F.array(*[F.floor(vector[i] / F.lit(eps)).cast("long") for i in range(dims)])
-
-
-def _neighbour_offsets(dims: int) -> list[list[int]]:
-    offsets = [[]]
-    for _ in range(dims):
-        offsets = [o + [d] for o in offsets for d in (-1, 0, 1)]
-    return offsets
-
-
-def neighbour_pairs(df: DataFrame, eps: float, key: str = "trip_id", vector: str = VECTOR) -> DataFrame:
-    """All ordered pairs (itself included) within Euclidean distance ``eps``, with the distance.
-
-    Rows are keyed by their grid cell of width ``eps``; a row looks up the
-    3^d cells around its own through an equi-join, so only nearby rows meet.
-    Suitable for low-dimensional vectors.
-    """
-    dims = len(df.select(vector).first()[0]) if df.limit(1).count() else 0
-    if dims == 0:
-        return df.sparkSession.createDataFrame([], f"{key} string, nbr string, dist double")
-    base = df.select(F.col(key).cast("string").alias("_id"), F.col(vector).alias("_v"))
-    base = base.withColumn("_cell", _cell(F.col("_v"), eps, dims))
-    offsets = F.array(*[F.array(*[F.lit(x) for x in o]) for o in _neighbour_offsets(dims)])
-    probes = base.withColumn("_off", F.explode(offsets)).select(
-        "_id", "_v", F.zip_with("_cell", "_off", lambda c, o: c + o).alias("_cell")
-    )
-    right = base.select(F.col("_id").alias("nbr"), F.col("_v").alias("_w"), "_cell")
-    pairs = probes.join(right, "_cell")
-    dist = F.sqrt(F.aggregate(F.zip_with("_v", "_w", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))
-    return pairs.select(F.col("_id").alias(key), "nbr", dist.alias("dist")).filter(F.col("dist") <= F.lit(float(eps)))
-
-
-def _connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 60) -> DataFrame:
-    """Label every node with the least node id of its component (min-label propagation).
-
-    ``edges`` (src, dst) are symmetric. Each round takes the least label among
-    a node and its neighbours, then jumps through the label's own label; the
-    labels are checkpointed every round to cut lineage.
-    """
-    labels = nodes.select(F.col("id"), F.col("id").alias("label"))
-    for _ in range(max_rounds):
-        via = edges.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nl"), "dst").groupBy("src").agg(
-            F.min("nl").alias("nl")
-        )
-        step = labels.join(via.withColumnRenamed("src", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jumped = step.join(step.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left").select(
-            "id", F.least("label", F.coalesce("ll", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-def _dense_rank_by(df: DataFrame, col: str, name: str) -> DataFrame:
-    """0-based dense rank of the distinct values of ``col`` by a distributed sort."""
-    values = df.select(col).distinct().orderBy(col)
-    ranked = values.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return df.sparkSession.createDataFrame(ranked, f"{col} string, {name} int")
-
-
-def dbscan_from_pairs(df: DataFrame, pairs: DataFrame, min_samples: int = 10, key: str = "trip_id") -> DataFrame:
-    """Clusters from the pairs within eps: cores have ``min_samples`` neighbours (self included).
-
-    Cores linked through pairs share a cluster; a border row joins the
-    lowest-numbered cluster among its core neighbours; others are noise (-1).
-    Clusters are numbered from 0 in order of their least row key.
-    """
-    ids = df.select(F.col(key).cast("string").alias("id"))
-    degree = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_deg"))
-    core = degree.filter(F.col("_deg") >= min_samples).select(F.col(key).alias("id"))
-    core_edges = (
-        pairs.join(core.withColumnRenamed("id", key), key, "left_semi")
-        .join(core.withColumnRenamed("id", "nbr"), "nbr", "left_semi")
-        .select(F.col(key).alias("src"), F.col("nbr").alias("dst"))
-        .filter(F.col("src") != F.col("dst"))
-    )
-    comp = _connected_components(core_edges, core)
-    numbers = _dense_rank_by(comp, "label", "cluster")
-    core_cluster = comp.join(numbers, "label").select("id", "cluster")
-    border = (
-        pairs.join(core_cluster.select(F.col("id").alias("nbr"), "cluster"), "nbr")
-        .groupBy(key)
-        .agg(F.min("cluster").alias("_bc"))
-    )
-    return (
-        ids.join(core_cluster.withColumn("is_core", F.lit(True)), "id", "left")
-        .join(border.withColumnRenamed(key, "id"), "id", "left")
-        .select(
-            F.col("id").alias(key),
-            F.coalesce("cluster", "_bc", F.lit(-1)).cast("int").alias("cluster"),
-            F.coalesce("is_core", F.lit(False)).alias("is_core"),
-        )
-    )
-
-
-def dbscan(df: DataFrame, eps: float = 0.5, min_samples: int = 10, key: str = "trip_id", vector: str = VECTOR) -> DataFrame:
-    """Density clusters: one row per input row with its cluster (-1 noise) and core flag."""
-    pairs = neighbour_pairs(df, eps, key, vector).checkpoint(eager=True)
-    return dbscan_from_pairs(df, pairs, min_samples, key)
-
-
 def one_hot(df: DataFrame, cluster: str = "cluster", keys: Sequence[str] = ("trip_id",)) -> DataFrame:
     """Indicator array over the sorted distinct cluster values (none dropped), and those values."""
     values = df.agg(F.sort_array(F.collect_set(F.col(cluster).cast("int"))).alias("values")).withColumn("_one", F.lit(1))

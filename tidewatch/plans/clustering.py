@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import clustering as C
-from tidewatch.operators import evaluation, features, learning
+from tidewatch.operators import density, evaluation, features, learning
 from tidewatch.plans import common, models
 from tidewatch.plans import tracks as track_jobs
 
@@ -116,21 +116,15 @@ def trip_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dbscan(spark: SparkSession, tables_dir: str, eps: float = 0.5, min_samples: int = 10) -> DataFrame:
     """Density clusters of the behaviour vectors (noise -1) with the core flag."""
-    return C.dbscan(trip_vectors(spark, tables_dir), eps, min_samples)
+    return density.dbscan(trip_vectors(spark, tables_dir), eps, min_samples)
 
 
 def dbscan_sweep(spark: SparkSession, tables_dir: str, eps_values: tuple[float, ...] = DBSCAN_EPS, min_samples: int = 10) -> DataFrame:
-    """Cluster count, noise count and silhouette (noise left out) for each eps.
-
-    One neighbour search at the largest eps serves every eps by filtering on
-    the stored pair distances.
-    """
+    """Cluster count, noise count and silhouette (noise left out) for each eps."""
     vectors = trip_vectors(spark, tables_dir)
-    pairs = common.materialize(C.neighbour_pairs(vectors, max(eps_values)))
     rows = []
     for eps in eps_values:
-        labels = C.dbscan_from_pairs(vectors, pairs.filter(F.col("dist") <= F.lit(float(eps))), min_samples)
-        labels = common.materialize(labels)
+        labels = common.materialize(density.dbscan(vectors, eps, min_samples))
         counts = labels.agg(
             F.count_distinct(F.when(F.col("cluster") >= 0, F.col("cluster"))).alias("n_clusters"),
             F.count_if(F.col("cluster") < 0).alias("n_noise"),
