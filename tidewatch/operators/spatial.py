@@ -83,8 +83,24 @@ def _cell(v: Column, size: float) -> Column:
     return F.floor(v / F.lit(size)).cast("long")
 
 
-def _crossing_and_on_edge(px: Column, py: Column) -> tuple[Column, Column]:
-    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
+def placed_edges(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG, band_deg: float = DEFAULT_BAND_DEG) -> DataFrame:
+    """Every edge in each (``cx``, ``band``) from which an eastward ray can meet it."""
+    bands = F.sequence(_cell(F.least("y1", "y2"), band_deg), _cell(F.greatest("y1", "y2"), band_deg))
+    cells = F.sequence(_cell(F.col("p_min_x"), cell_deg), _cell(F.greatest("x1", "x2"), cell_deg))
+    return zone_edges(zones).withColumn("band", F.explode(bands)).withColumn("cx", F.explode(cells))
+
+
+def in_cell(x: Column, y: Column, cell_deg: float = DEFAULT_CELL_DEG, band_deg: float = DEFAULT_BAND_DEG) -> tuple[Column, Column]:
+    """``cx`` and ``band`` of a point."""
+    return _cell(x, cell_deg).alias("cx"), _cell(y, band_deg).alias("band")
+
+
+def crossing_and_on_edge(px: Column, py: Column, edge: Column | None = None) -> tuple[Column, Column]:
+    """Whether an eastward ray from a point crosses an edge, and whether the point lies on it.
+
+    The edge's ends are the columns ``x1``, ``y1``, ``x2`` and ``y2``, or fields of ``edge``.
+    """
+    x1, y1, x2, y2 = (F.col(c) if edge is None else edge[c] for c in ("x1", "y1", "x2", "y2"))
     crosses = ((y1 > py) != (y2 > py)) & (px < (x2 - x1) * (py - y1) / (y2 - y1) + x1)
     on_edge = (
         px.between(F.least(x1, x2), F.greatest(x1, x2))
@@ -105,14 +121,11 @@ def containing_zones(
     salt: int = 1,
 ) -> DataFrame:
     """Distinct (point_key, zone_key) pairs where the point is strictly inside a part of the zone row."""
-    edges = zone_edges(zones)
-    bands = F.sequence(_cell(F.least("y1", "y2"), band_deg), _cell(F.greatest("y1", "y2"), band_deg))
-    cells = F.sequence(_cell(F.col("p_min_x"), cell_deg), _cell(F.greatest("x1", "x2"), cell_deg))
-    edges = edges.withColumn("band", F.explode(bands)).withColumn("cx", F.explode(cells))
+    edges = placed_edges(zones, cell_deg, band_deg)
     pts = points.select(
         F.col(point_key).alias("_pk"), F.col(x).alias("_px"), F.col(y).alias("_py")
     ).filter(F.col("_px").isNotNull() & F.col("_py").isNotNull())
-    pts = pts.withColumn("cx", _cell(F.col("_px"), cell_deg)).withColumn("band", _cell(F.col("_py"), band_deg))
+    pts = pts.select("*", *in_cell(F.col("_px"), F.col("_py"), cell_deg, band_deg))
     keys = ["cx", "band"]
     if salt > 1:
         pts = pts.withColumn("_salt", F.pmod(F.xxhash64("_pk"), F.lit(salt)))
@@ -121,7 +134,7 @@ def containing_zones(
     cand = pts.join(edges, keys).filter(
         F.col("_px").between(F.col("p_min_x"), F.col("p_max_x")) & F.col("_py").between(F.col("p_min_y"), F.col("p_max_y"))
     )
-    crosses, on_edge = _crossing_and_on_edge(F.col("_px"), F.col("_py"))
+    crosses, on_edge = crossing_and_on_edge(F.col("_px"), F.col("_py"))
     per_part = cand.groupBy("_pk", ZONE_KEY, "part_idx").agg(
         F.count_if(crosses).alias("_crossings"), F.bool_or(on_edge).alias("_on_edge")
     )
@@ -283,7 +296,7 @@ def nearest_zone_distance(
         .select("bcx", "bcy", "level", (F.col("ccx") + F.col("o.dx")).alias("ecx"), (F.col("ccy") + F.col("o.dy")).alias("ecy"))
     )
     cell_edges = _within_reach(search.join(e, ["level", "ecx", "ecy"]).select("bcx", "bcy", "x1", "y1", "x2", "y2"), base_deg)
-    _, on_edge = _crossing_and_on_edge(F.col("_px"), F.col("_py"))
+    _, on_edge = crossing_and_on_edge(F.col("_px"), F.col("_py"))
     measured = F.when(on_edge, F.lit(0.0)).otherwise(_segment_distance(F.col("_px"), F.col("_py")))
     dist = pts.join(cell_edges, ["bcx", "bcy"]).groupBy("_pk").agg(F.min(measured).alias("_edge_dist"))
     inside = containing_zones(points, zones, point_key=point_key, x=x, y=y, **grid).select(

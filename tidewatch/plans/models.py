@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.rules import DEFAULT_CONFIDENCE, DEFAULT_THRESHOLD
 from tidewatch.operators import cleaning, evaluation, features, learning, sampling, trips
-from tidewatch.operators.quantiles import aggregate_with_quantiles, quantiles
+from tidewatch.operators.quantiles import aggregate_with_quantiles
 from tidewatch.plans import common
 from tidewatch.plans import tracks as track_jobs
 from tidewatch.session import work_path
@@ -191,11 +191,9 @@ def group_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def point_model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled cleaned reports within the speed-outlier rule, with calendar parts."""
-    raw = common.raw_positions(spark, tables_dir)
-    limit = quantiles(raw.dropDuplicates(["msg_id"]).select("speed"), [("speed", 0.999, "limit")])["limit"]
-    rows = cleaning.calendar_parts(common.labelled(spark, tables_dir))
-    rows = rows.filter((F.col("speed") >= 0) & (F.col("speed") <= F.lit(float(limit if limit is not None else -1.0))))
+    """Labelled cleaned reports whose speed as received was no outlier, with calendar parts."""
+    usual = cleaning.trim_speed_outliers(common.raw_positions(spark, tables_dir)).select("msg_id")
+    rows = cleaning.calendar_parts(common.labelled(spark, tables_dir)).join(usual, "msg_id", "left_semi")
     return rows.withColumn("label", F.col("is_fishing_binary").cast("double"))
 
 

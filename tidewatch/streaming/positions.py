@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewatch.functions.parsing import normalize_vessel_id, parse_report_time
 from tidewatch.operators import spatial
+from tidewatch.session import ensure_checkpoint_dir
 from tidewatch.sources.tables import POSITIONS_SCHEMA
 
 MAX_SPEED_KNOTS = 100.0
@@ -151,41 +152,27 @@ def latest_vessel_positions(spark: SparkSession, landing_dir: str, output_dir: s
     return current_rows(spark, table, LATEST_SCHEMA, ["mmsi"])
 
 
-def _zone_part_cells(zones: DataFrame, cell_deg: float) -> DataFrame:
-    """The parts of each zone id, by every grid cell that their bounding boxes cover (a static join side).
+def _zone_cells(zones: DataFrame) -> DataFrame:
+    """For each grid cell and zone id, the edges that decide whether a report of the cell is inside (a static join side).
 
-    One row for a cell and zone id, so that a report meets a zone once even
-    where parcels of it overlap.
+    ``parts`` has the edges of each polygon part on their own. One row for a
+    cell and zone id, so that a report meets a zone once even where parcels of
+    it overlap.
     """
-    parts = spatial.zone_parts(spatial.with_zone_key(zones)).join(
-        spatial.with_zone_key(zones).select(spatial.ZONE_KEY, "WDPAID"), spatial.ZONE_KEY
-    )
+    keyed = spatial.with_zone_key(zones)
+    edges = spatial.placed_edges(keyed).join(keyed.select(spatial.ZONE_KEY, "WDPAID"), spatial.ZONE_KEY)
+    part = edges.groupBy("cx", "band", "WDPAID", spatial.ZONE_KEY, "part_idx").agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
+    return part.groupBy("cx", "band", "WDPAID").agg(F.collect_list("edges").alias("parts"))
 
-    def cell(v: Column) -> Column:
-        return F.floor(v / F.lit(cell_deg)).cast("long")
-
-    placed = parts.select(
-        "WDPAID", F.struct("part", "p_min_x", "p_max_x", "p_min_y", "p_max_y").alias("part"),
-        F.explode(F.sequence(cell(F.col("p_min_x")), cell(F.col("p_max_x")))).alias("_cx"),
-        cell(F.col("p_min_y")).alias("_y0"), cell(F.col("p_max_y")).alias("_y1"),
-    ).select("*", F.explode(F.sequence("_y0", "_y1")).alias("_cy"))
-    return placed.groupBy("_cx", "_cy", "WDPAID").agg(F.collect_list("part").alias("parts"))
-
-
-_STRICTLY_INSIDE = """
-exists(parts, p -> lon BETWEEN p.p_min_x AND p.p_max_x AND lat BETWEEN p.p_min_y AND p.p_max_y AND aggregate(
-  transform(p.part, r -> IF(size(r) > 0 AND (r[0].x != r[size(r) - 1].x OR r[0].y != r[size(r) - 1].y), concat(r, array(r[0])), r)),
-  named_struct('crossings', 0, 'edge', false),
-  (acc, r) -> named_struct(
-    'crossings', acc.crossings + size(filter(sequence(1, greatest(size(r) - 1, 1)), i -> size(r) > 1
-        AND ((r[i - 1].y > lat) != (r[i].y > lat))
-        AND lon < (r[i].x - r[i - 1].x) * (lat - r[i - 1].y) / (r[i].y - r[i - 1].y) + r[i - 1].x)),
-    'edge', acc.edge OR exists(sequence(1, greatest(size(r) - 1, 1)), i -> size(r) > 1
-        AND lon BETWEEN least(r[i - 1].x, r[i].x) AND greatest(r[i - 1].x, r[i].x)
-        AND lat BETWEEN least(r[i - 1].y, r[i].y) AND greatest(r[i - 1].y, r[i].y)
-        AND (r[i].x - r[i - 1].x) * (lat - r[i - 1].y) - (r[i].y - r[i - 1].y) * (lon - r[i - 1].x) = 0)),
-  acc -> acc.crossings % 2 = 1 AND NOT acc.edge))
-"""
+
+def _strictly_inside(x: Column, y: Column) -> Column:
+    """Whether a ray from the point crosses an odd number of some part's edges, and the point is on none of them."""
+
+    def inside(edges: Column) -> Column:
+        crossed = F.size(F.filter(edges, lambda e: spatial.crossing_and_on_edge(x, y, e)[0]))
+        return (crossed % 2 == 1) & ~F.exists(edges, lambda e: spatial.crossing_and_on_edge(x, y, e)[1])
+
+    return F.exists("parts", inside)
 
 
 def _alert_updates(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -219,28 +206,29 @@ def _alert_updates(key, frames: Iterator[pd.DataFrame], state: GroupState) -> It
 
 
 def live_zone_alerts(
-    spark: SparkSession, landing_dir: str, zones: DataFrame, output_dir: str, files_per_trigger: int = 1, cell_deg: float = 1.0
+    spark: SparkSession, landing_dir: str, zones: DataFrame, output_dir: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Alerts per (vessel, zone) once three valid fishing reports lie strictly inside the zone.
 
     ``alert_time`` is the event time of the third report in (event_time,
     msg_id) order, so late reports can move it earlier; counts and first and
-    last times follow every later report. Reports meet zone parts through a
-    stream-static equi-join on grid cells, then an exact per-row ray-casting
-    test over the part's rings.
+    last times follow every later report. Reports meet zones through a
+    stream-static equi-join on grid cells, then an exact ray-casting test over
+    the few edges that matter in the cell. The cells are stored once, not
+    worked out again for every micro-batch.
     """
     reports = report_stream(spark, landing_dir, files_per_trigger).filter(
         F.col("reason").isNull() & (F.col("is_fishing") > 0)
     )
-    cells = _zone_part_cells(zones, cell_deg)
+    ensure_checkpoint_dir(spark)
+    cells = _zone_cells(zones).checkpoint(eager=True)
     pts = reports.select(
         "msg_id", "mmsi", "lat", "lon", F.unix_micros("event_time").alias("event_us"),
-        F.floor(F.col("lon") / F.lit(cell_deg)).cast("long").alias("_cx"),
-        F.floor(F.col("lat") / F.lit(cell_deg)).cast("long").alias("_cy"),
+        *spatial.in_cell(F.col("lon"), F.col("lat")),
     )
     hits = (
-        pts.join(cells, ["_cx", "_cy"])
-        .filter(F.expr(_STRICTLY_INSIDE))
+        pts.join(cells, ["cx", "band"])
+        .filter(_strictly_inside(F.col("lon"), F.col("lat")))
         .select("mmsi", "WDPAID", "msg_id", "event_us")
     )
     state_schema = (
