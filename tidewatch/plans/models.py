@@ -204,7 +204,7 @@ def _point_model_runs(spark: SparkSession, tables_dir: str, output_dir: str | No
     runs = []
     for kind, split in (("row", by_row), ("vessel", by_vessel)):
         model = learning.forest(learning.POINT_MODEL_INPUTS, trees=100, depth=10).fit(split.filter(F.col("split") == "train"))
-        model.write().overwrite().save(output_dir or work_path(spark, "point_model", kind))
+        model.write().overwrite().save(f"{output_dir}/{kind}" if output_dir else work_path(spark, "point_model", kind))
         scored = learning.fishing_probability(model, split.filter(F.col("split") == "test"))
         runs.append((kind, scored.withColumn("predicted", evaluation.predicted_class("p"))))
     return runs
@@ -223,7 +223,7 @@ def train_point_model(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("test_rows").cast("long").alias("test_rows"),
             F.coalesce(F.col("accuracy"), F.lit(0.0)).alias("accuracy"),
             F.coalesce(F.greatest(F.col("_pos"), F.lit(1.0) - F.col("_pos")), F.lit(0.0)).alias("majority_accuracy"),
-        )
+        ).where("test_rows > 0")
         out = row if out is None else out.unionByName(row)
     return out
 
