@@ -116,6 +116,14 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert line_templates.drop_recurring_lines(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_recurring_blocks_go_with_all_their_lines(spark):
+    footer = ["read more about this site below", "all texts are kept by the editors", "write to us at any time"]
+    own = {i: [prose(1000 * i + k, 40) for k in range(3)] for i in range(30)}
+    texts = {i: "\n".join([own[i][0], "", footer[0], "", *own[i][1:], *footer]) for i in own}
+    for row in line_templates.drop_recurring_lines(documents(spark, texts)).collect():
+        assert row.text == "\n".join([own[row.doc_id][0], "", "", *own[row.doc_id][1:]])
+
+
 @pytest.mark.parametrize("sizes", [{"a": 90, "b": 60, "c": 7, None: 3}, {"a": 5}, {"a": 1, "b": 200}])
 def test_mix_keeps_all_rows_and_stays_within_a_block(spark, sizes):
     rows = [(i, source) for source, n in sizes.items() for i in range(n)]

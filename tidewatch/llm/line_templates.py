@@ -12,18 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.components import connected_components
 from tidewatch.llm.storage import stored
 
 #: Leading words that lead to a leaf.
 LEADING = 3
 #: Shorter lines say too little to be told from ordinary phrases, and stay.
 MIN_WORDS = 5
-#: A template is recurring if it stands in so many different places.
+#: A template is recurring if it stands in so many documents that are no copies of each other.
 MIN_PLACES = 10
 #: Share of the words after the leading ones that a template keeps at least.
 KEPT_PERCENT = 80
 FIELD = "<*>"
 
+#: A document's sketch has its smallest hashes of two words in a row, up to so many.
+SKETCH_HASHES = 32
+#: Documents are compared if two neighbouring hashes among so many agree.
+COMPARED_HASHES = 16
+#: Documents are copies if their sketches share this part of the larger one.
+COPIED_PERCENT = 66
 
 #: The lines to look at again are marked in so many bitmaps of 4 KB, whatever their number.
 BITMAPS = 256
@@ -31,20 +38,16 @@ _BITS = BITMAPS * 32768
 
 
 def _lines(docs: DataFrame, text_col: str) -> DataFrame:
-    """Lines of at least MIN_WORDS words, with their leaf and their surroundings.
+    """Lines of at least MIN_WORDS words, with their leaf.
 
-    Words are what stands between spaces, and each number in them counts as the
-    same. ``around`` has the leading letters of the lines before and after. It
-    tells lines that recur in different documents from lines of copied
-    documents, which recur together with their neighbours.
+    Words are what stands between spaces, and each number in them counts as the same.
     """
     lines = F.split(F.regexp_replace(text_col, "[0-9]+", "#"), "\n")
     split = docs.select(F.col("doc_id"), F.xxhash64(text_col).alias("text_key"), lines.alias("lines"))
-    start = lambda at: F.substring(F.get("lines", at), 1, 12)
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     return (
         split.select("*", F.posexplode("lines").alias("at", "line"))
-        .select("doc_id", "text_key", "at", F.xxhash64(start(F.col("at") - 1), start(F.col("at") + 1)).alias("around"), "line", spaces.alias("spaces"))
+        .select("doc_id", "text_key", "at", "line", spaces.alias("spaces"))
         .where(F.col("spaces") >= MIN_WORDS - 1)
         .withColumn("leaf", F.xxhash64("spaces", F.substring_index("line", " ", LEADING)))
         .withColumn("line_key", F.xxhash64("line"))
@@ -65,13 +68,37 @@ def _marked(lines: DataFrame, keys: DataFrame) -> DataFrame:
     return found.where("getbit(cast(conv(hex(substring(marks, int(bit div 8) + 1, 1)), 16, 10) as bigint), int(bit % 8)) = 1").drop("bucket", "bit", "marks")
 
 
-def _recurring(places: DataFrame, key: str) -> DataFrame:
-    """Keys found in at least MIN_PLACES surroundings, and in one for every two documents or more.
+def _copies(docs: DataFrame, text_col: str) -> DataFrame:
+    """``text_key`` and ``original`` (the same for all copies) of texts that are nearly the same as another.
+
+    Among the texts that agree in neighbouring hashes of their sketches, each is
+    compared with the first. So a large group of copies takes one comparison
+    a text.
+    """
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("text_key"), F.split(F.replace(F.col(text_col), F.lit("\n"), F.lit(" ")), " ").alias("words"))
+    pairs = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
+    sketches = stored(texts.select("text_key", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH_HASHES).alias("sketch")), "text-sketches")
+
+    neighbours = F.transform(F.slice("sketch", 1, COMPARED_HASHES), lambda h, at: F.xxhash64(h, F.get("sketch", at + 1)))
+    keys = sketches.select("text_key", F.explode(neighbours).alias("key"))
+    firsts = keys.groupBy("key").agg(F.min("text_key").alias("first"), F.max("text_key").alias("last")).where("first < last").select("key", "first")
+    met = keys.join(firsts, "key").where("text_key <> first").select("text_key", "first").distinct()
+    each = sketches.dropDuplicates(["text_key"])
+    both = met.join(each, "text_key").join(each.select(F.col("text_key").alias("first"), F.col("sketch").alias("other")), "first")
+    alike = F.size(F.array_intersect("sketch", "other")) * 100 >= F.greatest(F.size("sketch"), F.size("other")) * COPIED_PERCENT
+    links = stored(both.where(alike).select(F.col("text_key").alias("a"), F.col("first").alias("b")), "copied-texts")
+    return connected_components(links).withColumnsRenamed({"node": "text_key", "component": "original"})
+
+
+def _recurring(places: DataFrame, key: str, copies: DataFrame) -> DataFrame:
+    """Keys found in at least MIN_PLACES documents without copies, and in one for every two documents or more.
 
     ``places`` has a row for each key and document.
     """
-    counted = places.groupBy(key).agg(F.count("*").alias("documents"), F.countDistinct("around").alias("surroundings"))
-    return counted.where((F.col("surroundings") >= MIN_PLACES) & (F.col("surroundings") * 2 >= F.col("documents"))).select(key)
+    often = places.groupBy(key).agg(F.count("*").alias("documents")).where(F.col("documents") >= MIN_PLACES).select(key)
+    original = F.coalesce("original", "text_key")
+    counted = places.join(often, key, "left_semi").join(copies, "text_key", "left").groupBy(key).agg(F.count("*").alias("documents"), F.countDistinct(original).alias("originals"))
+    return counted.where((F.col("originals") >= MIN_PLACES) & (F.col("originals") * 2 >= F.col("documents"))).select(key)
 
 
 def _templates(lines: DataFrame) -> DataFrame:
@@ -95,7 +122,8 @@ def recurring_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``doc_id``, ``text_key`` (hash of the text) and ``dropped`` (positions of recurring lines, from 0)."""
     found = _lines(docs, text_col)
     lines = stored(found.drop("line"), "lines")
-    places = lines.groupBy("leaf", "line_key", "text_key").agg(F.min("around").alias("around"))
+    places = lines.select("leaf", "line_key", "text_key").distinct()
+    copies = _copies(docs, text_col)
 
     # Leaves whose lines could share a template: seen in enough places, with different lines.
     leaves = places.groupBy("leaf").agg(F.count("*").alias("n"), F.min("line_key").alias("low"), F.max("line_key").alias("high"))
@@ -105,9 +133,9 @@ def recurring_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     texts = _marked(found.select("leaf", "line_key", "line"), weights).dropDuplicates(["line_key"])
     distinct = texts.join(weights, "line_key").withColumn("words", F.split("line", " "))
     templates = stored(_templates(distinct), "templates")
-    by_template = open_places.join(templates, "line_key").groupBy("template", "text_key").agg(F.min("around").alias("around"))
+    by_template = open_places.join(templates, "line_key").select("template", "text_key").distinct()
 
-    recurring = _recurring(places, "line_key").union(templates.join(_recurring(by_template, "template"), "template", "left_semi").select("line_key")).distinct()
+    recurring = _recurring(places, "line_key", copies).union(templates.join(_recurring(by_template, "template", copies), "template", "left_semi").select("line_key")).distinct()
     return lines.join(recurring, "line_key", "left_semi").groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("at")).alias("dropped"))
 
 
