@@ -124,6 +124,18 @@ def test_recurring_blocks_go_with_all_their_lines(spark):
         assert row.text == "\n".join([own[row.doc_id][0], "", "", *own[row.doc_id][1:]])
 
 
+def test_near_copies_do_not_protect_a_recurring_line(spark):
+    shared = "this line stands in many unrelated texts"
+    texts = {i: f"{prose(i, 60)}\n{shared}\n{prose(500 + i, 60)}" for i in range(20)}
+    copied = [prose(9000 + k, 50) for k in range(4)]
+    for i in range(100, 220):
+        words = " \n ".join([*copied[:2], shared, *copied[2:]]).split(" ")
+        words[i % 40] = f"changed{prose(i, 2).replace(' ', '')}"
+        texts[i] = " ".join(words).replace(" \n ", "\n")
+    for row in line_templates.drop_recurring_lines(documents(spark, texts)).collect():
+        assert row.text == "\n".join(x for x in texts[row.doc_id].split("\n") if x != shared)
+
+
 @pytest.mark.parametrize("sizes", [{"a": 90, "b": 60, "c": 7, None: 3}, {"a": 5}, {"a": 1, "b": 200}])
 def test_mix_keeps_all_rows_and_stays_within_a_block(spark, sizes):
     rows = [(i, source) for source, n in sizes.items() for i in range(n)]

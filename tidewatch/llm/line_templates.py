@@ -91,14 +91,14 @@ def _copies(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def _recurring(places: DataFrame, key: str, copies: DataFrame) -> DataFrame:
-    """Keys found in at least MIN_PLACES documents without copies, and in one for every two documents or more.
+    """Keys found in at least MIN_PLACES documents, where all copies of a document count as one.
 
     ``places`` has a row for each key and document.
     """
     often = places.groupBy(key).agg(F.count("*").alias("documents")).where(F.col("documents") >= MIN_PLACES).select(key)
     original = F.coalesce("original", "text_key")
-    counted = places.join(often, key, "left_semi").join(copies, "text_key", "left").groupBy(key).agg(F.count("*").alias("documents"), F.countDistinct(original).alias("originals"))
-    return counted.where((F.col("originals") >= MIN_PLACES) & (F.col("originals") * 2 >= F.col("documents"))).select(key)
+    counted = places.join(often, key, "left_semi").join(copies, "text_key", "left").groupBy(key).agg(F.countDistinct(original).alias("originals"))
+    return counted.where(F.col("originals") >= MIN_PLACES).select(key)
 
 
 def _templates(lines: DataFrame) -> DataFrame:
