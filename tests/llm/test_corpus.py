@@ -136,6 +136,15 @@ def test_near_copies_do_not_protect_a_recurring_line(spark):
         assert row.text == "\n".join(x for x in texts[row.doc_id].split("\n") if x != shared)
 
 
+def test_long_passages_need_few_places(spark):
+    long, short = prose(1, 60), prose(2, 12)
+    texts = {i: "\n".join([prose(10 + i, 90), *([long] if i < 2 else []), short, prose(20 + i, 90)]) for i in range(5)}
+    copied = [prose(40 + k, 60) for k in range(5)]
+    texts |= {100 + i: "\n".join([*copied, f"{prose(60 + i, 4)} ends this copy"]) for i in range(5)}
+    for row in line_templates.drop_recurring_lines(documents(spark, texts)).collect():
+        assert row.text == "\n".join(x for x in texts[row.doc_id].split("\n") if x != long)
+
+
 @pytest.mark.parametrize("sizes", [{"a": 90, "b": 60, "c": 7, None: 3}, {"a": 5}, {"a": 1, "b": 200}])
 def test_mix_keeps_all_rows_and_stays_within_a_block(spark, sizes):
     rows = [(i, source) for source, n in sizes.items() for i in range(n)]

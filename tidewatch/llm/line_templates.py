@@ -19,8 +19,10 @@ from tidewatch.llm.storage import stored
 LEADING = 3
 #: Shorter lines say too little to be told from ordinary phrases, and stay.
 MIN_WORDS = 5
-#: A template is recurring if it stands in so many documents that are no copies of each other.
+#: A template of a short line is recurring if it stands in so many documents that are no copies of each other.
 MIN_PLACES = 10
+#: Long lines hardly recur by chance: for every so many words over MIN_PLACES, one document less is needed, down to two.
+WORDS_A_PLACE = 5
 #: Share of the words after the leading ones that a template keeps at least.
 KEPT_PERCENT = 80
 FIELD = "<*>"
@@ -38,7 +40,7 @@ _BITS = BITMAPS * 32768
 
 
 def _lines(docs: DataFrame, text_col: str) -> DataFrame:
-    """Lines of at least MIN_WORDS words, with their leaf.
+    """Lines of at least MIN_WORDS words, with their leaf and the number of documents ``needed`` to make them recurring.
 
     Words are what stands between spaces, and each number in them counts as the same.
     """
@@ -51,6 +53,7 @@ def _lines(docs: DataFrame, text_col: str) -> DataFrame:
         .where(F.col("spaces") >= MIN_WORDS - 1)
         .withColumn("leaf", F.xxhash64("spaces", F.substring_index("line", " ", LEADING)))
         .withColumn("line_key", F.xxhash64("line"))
+        .withColumn("needed", F.greatest(F.lit(2), F.least(F.lit(MIN_PLACES), MIN_PLACES - F.floor((F.col("spaces") + 1 - MIN_PLACES) / WORDS_A_PLACE))).cast("byte"))
         .drop("spaces")
     )
 
@@ -91,14 +94,14 @@ def _copies(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def _recurring(places: DataFrame, key: str, copies: DataFrame) -> DataFrame:
-    """Keys found in at least MIN_PLACES documents, where all copies of a document count as one.
+    """Keys found in as many documents as needed, where all copies of a document count as one.
 
     ``places`` has a row for each key and document.
     """
-    often = places.groupBy(key).agg(F.count("*").alias("documents")).where(F.col("documents") >= MIN_PLACES).select(key)
+    often = places.groupBy(key, "needed").agg(F.count("*").alias("documents")).where("documents >= needed").select(key)
     original = F.coalesce("original", "text_key")
-    counted = places.join(often, key, "left_semi").join(copies, "text_key", "left").groupBy(key).agg(F.countDistinct(original).alias("originals"))
-    return counted.where(F.col("originals") >= MIN_PLACES).select(key)
+    counted = places.join(often, key, "left_semi").join(copies, "text_key", "left").groupBy(key, "needed").agg(F.countDistinct(original).alias("originals"))
+    return counted.where("originals >= needed").select(key)
 
 
 def _templates(lines: DataFrame) -> DataFrame:
@@ -111,29 +114,30 @@ def _templates(lines: DataFrame) -> DataFrame:
     """
     words = lines.select("leaf", "line_key", "weight", F.posexplode("words").alias("at", "word")).where(F.col("at") >= LEADING)
     support = words.groupBy("leaf", "at", "word").agg(F.sum("weight").alias("support"))
-    rated = words.join(support, ["leaf", "at", "word"]).groupBy("leaf", "line_key").agg(F.array_sort(F.collect_list(F.struct("at", "word", "support"))).alias("tail"))
+    rated = words.join(support, ["leaf", "at", "word"]).groupBy("leaf", "line_key").agg(F.sort_array(F.collect_list(F.struct("at", "word", "support"))).alias("tail"))
     best = F.sort_array(F.transform("tail", lambda t: t.support), asc=False)
     needed = F.get(best, F.ceil(F.size("tail") * KEPT_PERCENT / 100).cast("int") - 1)
-    kept = F.transform("tail", lambda t: F.when(t.support >= F.col("needed"), t.word).otherwise(FIELD))
-    return rated.withColumn("needed", needed).select("line_key", F.xxhash64("leaf", kept).alias("template"))
+    # As an argument, the limit is worked out once a line and not for every word.
+    kept = F.transform(F.array(needed), lambda least: F.transform("tail", lambda t: F.when(t.support >= least, t.word).otherwise(FIELD)))
+    return rated.select("line_key", F.xxhash64("leaf", kept).alias("template"))
 
 
 def recurring_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``doc_id``, ``text_key`` (hash of the text) and ``dropped`` (positions of recurring lines, from 0)."""
     found = _lines(docs, text_col)
     lines = stored(found.drop("line"), "lines")
-    places = lines.select("leaf", "line_key", "text_key").distinct()
+    places = lines.select("leaf", "line_key", "text_key", "needed").distinct()
     copies = _copies(docs, text_col)
 
     # Leaves whose lines could share a template: seen in enough places, with different lines.
-    leaves = places.groupBy("leaf").agg(F.count("*").alias("n"), F.min("line_key").alias("low"), F.max("line_key").alias("high"))
-    leaves = leaves.where((F.col("n") >= MIN_PLACES) & (F.col("low") < F.col("high"))).select("leaf")
+    leaves = places.groupBy("leaf", "needed").agg(F.count("*").alias("n"), F.min("line_key").alias("low"), F.max("line_key").alias("high"))
+    leaves = leaves.where((F.col("n") >= F.col("needed")) & (F.col("low") < F.col("high"))).select("leaf")
     open_places = stored(places.join(leaves, "leaf", "left_semi"), "open-leaves")
     weights = open_places.groupBy("line_key").agg(F.count("*").alias("weight"))
     texts = _marked(found.select("leaf", "line_key", "line"), weights).dropDuplicates(["line_key"])
     distinct = texts.join(weights, "line_key").withColumn("words", F.split("line", " "))
     templates = stored(_templates(distinct), "templates")
-    by_template = open_places.join(templates, "line_key").select("template", "text_key").distinct()
+    by_template = open_places.join(templates, "line_key").select("template", "text_key", "needed").distinct()
 
     recurring = _recurring(places, "line_key", copies).union(templates.join(_recurring(by_template, "template", copies), "template", "left_semi").select("line_key")).distinct()
     return lines.join(recurring, "line_key", "left_semi").groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("at")).alias("dropped"))
