@@ -6,6 +6,11 @@ round may come from slot i * K / k on and must come before slot (i + 1) * K / k.
 Of the blocks that may come, the one due first takes the slot. So at any time
 each source is less than one block away from its share.
 
+This looks at all sources for every slot. Of more than MAX_SOURCES sources,
+each has its blocks at even distances instead, from a start of its own, and
+all blocks are sorted by time. A source is then less than 1 + w blocks away
+from its share, where w is its weight divided by the mean weight.
+
 Everything is Spark SQL.
 """
 
@@ -20,8 +25,10 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 16
 #: Weight of the largest source where weights are not given.
 LARGEST_WEIGHT = 10
-#: The schedule of a round is worked out for all sources together, so their number is bounded.
+#: Up to so many sources, the schedule of a round is worked out for all of them together.
 MAX_SOURCES = 200
+#: Blocks of many sources that are sorted together in one task, about.
+SORTED_BLOCKS = 1_000
 #: Rows that are numbered together in one task, about.
 SHARD_ROWS = 10_000
 
@@ -53,7 +60,7 @@ def _schedule(sizes: DataFrame) -> DataFrame:
     at most twice for each.
     """
     one = sizes.agg(F.array_sort(F.collect_list(F.struct("source", "weight", "blocks"))).alias("sources"))
-    one = one.where(F.size("sources") > 0).withColumn("sources", F.when(F.size("sources") <= MAX_SOURCES, F.col("sources")).otherwise(F.raise_error(F.lit(f"more than {MAX_SOURCES} sources"))))
+    one = one.where(F.size("sources") > 0)
     starts = F.expr("array_sort(array_distinct(flatten(transform(sources, s -> array(0L, s.blocks div s.weight, (s.blocks + s.weight - 1) div s.weight)))))")
     stretches = (
         one.withColumn("starts", starts)
@@ -69,6 +76,23 @@ def _schedule(sizes: DataFrame) -> DataFrame:
     return picks.select(F.expr("sources[pick.source].source").alias("source"), F.col("pick.block").alias("part"), "first_round", "next_round", "slots", "offset", "slot")
 
 
+def _sorted_slots(numbered: DataFrame, sizes: DataFrame, block_rows: int) -> DataFrame:
+    """``numbered`` with ``_slot``: the place of the row's block among all blocks, sorted by time.
+
+    A source's block i comes at time (i + start) / weight. Time is cut into
+    stretches in which about SORTED_BLOCKS blocks fall while all sources last.
+    """
+    total = sizes.agg(F.sum("weight").alias("_total"))
+    start = F.pmod(F.xxhash64("_source"), F.lit(1 << 20)) / (1 << 20)
+    timed = numbered.crossJoin(F.broadcast(total)).withColumn("_time", (F.expr(f"_row div {block_rows}") + start) / F.col("_weight"))
+    timed = timed.withColumn("_stretch", F.floor(F.col("_time") * F.col("_total") / SORTED_BLOCKS))
+    counted = timed.groupBy("_stretch").agg(F.count_if(F.col("_row") % block_rows == 0).alias("n"))
+    before = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counted.select("_stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset"))
+    place = F.dense_rank().over(Window.partitionBy("_stretch").orderBy("_time", "_source"))
+    return timed.withColumn("_place", place).join(offsets, "_stretch").withColumn("_slot", F.col("_offset") + F.col("_place") - 1)
+
+
 def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, source_col: str = "source", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All rows in mixed order, with ``mix_slot`` (of the row's block) and ``mix_position`` (of the row, ascending).
 
@@ -81,8 +105,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, sourc
     """
     if weights and min(weights.values()) < 1:
         raise ValueError("weights must be 1 or more")
-    shards = docs.count() // SHARD_ROWS + 1
     rows = docs.withColumn("_source", F.coalesce(F.col(source_col).cast("string"), F.lit(""))).withColumn("_key", F.xxhash64(*docs.columns))
+    found = rows.groupBy("_source").count().agg(F.count("*").alias("sources"), F.sum("count").alias("rows")).first()
+    shards = (found.rows or 0) // SHARD_ROWS + 1
     rows = rows.withColumn("_shard", F.pmod("_key", F.lit(shards)))
     in_shard = rows.groupBy("_source", "_shard").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("_source").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -99,7 +124,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, sourc
 
     numbered = rows.withColumn("_row", F.row_number().over(Window.partitionBy("_source", "_shard").orderBy("_key")) - 1)
     numbered = numbered.join(shard_starts, ["_source", "_shard"]).withColumn("_row", F.col("_row") + F.col("_start"))
-    numbered = numbered.join(F.broadcast(sizes.select(F.col("source").alias("_source"), F.col("weight").alias("_weight"))), "_source")
+    own_weight = sizes.select(F.col("source").alias("_source"), F.col("weight").alias("_weight"))
+    columns = [c for c in docs.columns if c not in ("mix_slot", "mix_position")]
+    if found.sources > MAX_SOURCES:
+        placed = _sorted_slots(numbered.join(own_weight, "_source"), sizes, block_rows)
+        position = F.col("_slot") * block_rows + F.col("_row") % block_rows
+        return placed.select(*columns, F.col("_slot").alias("mix_slot"), position.alias("mix_position")).orderBy("mix_position")
+
+    numbered = numbered.join(F.broadcast(own_weight), "_source")
     block = F.expr(f"_row div {block_rows}")
     numbered = numbered.withColumn("_round", F.expr(f"(_row div {block_rows}) div _weight")).withColumn("_part", block % F.col("_weight"))
 
@@ -108,7 +140,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int] | None = None, sourc
     own = numbered.alias("r").join(plan.alias("p"), F.expr("r._source = p._source and r._part = p._part and r._round >= p.first_round and r._round < p.next_round"))
     slot = F.expr("p.offset + (r._round - p.first_round) * p.slots + p.slot")
     return own.select(
-        *[F.col(f"r.{c}") for c in docs.columns if c not in ("mix_slot", "mix_position")],
+        *[F.col(f"r.{c}") for c in columns],
         slot.alias("mix_slot"),
         (slot * block_rows + F.col("r._row") % block_rows).alias("mix_position"),
     ).orderBy("mix_position")
