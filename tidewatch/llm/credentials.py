@@ -24,9 +24,15 @@ CLASSES = [
     (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
     (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", 3.4),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", 3.7),
+    # Small letters with several digits between them, after up to two names such as "sk_live_".
+    (r"^(?:[a-z]+[_-]){0,2}(?=(?:[a-z]*[0-9]){3})(?=[0-9]*[a-z])[0-9a-z]{20,}$", 3.5),
+    # Letters only: capitals that start no word tell them from names in camel case.
+    (r"^(?=(?:.*?[A-Z](?![a-z]{2})){4})(?=.*[a-z])[A-Za-z]+$", 3.7),
 ]
 #: Strings that look random but are no secrets: placeholders, counting sequences, paths and names joined by dashes.
 ALLOWED = r"(?i)example|sample|placeholder|your[_-]|xxxx|0123456789|123456789|abcdefgh|^/?([a-z]+[/_-]){3,}|(.)\2{5}"
+#: Folders before a name; what follows them is judged by itself.
+FOLDERS = r"^/?(?:[a-z]+/)+"
 
 
 def _spans(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:
@@ -77,6 +83,12 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def _is_random(value: Column) -> Column:
+    """Whether the value is a secret, or what follows its folders, or any part between slashes."""
+    parts = F.array_distinct(F.concat(F.array(value, F.regexp_replace(value, FOLDERS, "")), F.split(value, "/")))
+    return F.when(value.contains("/"), F.exists(parts, lambda part: (F.length(part) >= WINDOW) & _is_random_part(part))).otherwise(_is_random_part(value))
+
+
+def _is_random_part(value: Column) -> Column:
     needed = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         needed = F.when(value.rlike(pattern), bits).otherwise(needed)
