@@ -62,6 +62,11 @@ def test_one_near_duplicate_stays(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_similarities_that_would_be_missed_are_refused(spark):
+    with pytest.raises(ValueError):
+        near_duplicates.near_duplicates(documents(spark, {1: "a"}), percent=60)
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(1)
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 130)] + [(rng.randrange(200, 260), rng.randrange(200, 260)) for _ in range(30)]

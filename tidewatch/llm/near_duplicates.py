@@ -18,6 +18,8 @@ from tidewatch.llm.components import connected_components
 from tidewatch.llm.storage import stored
 from tidewatch.llm.words import LOWER, mix, slices, utf8, window_hashes, word_hashes
 
+#: Bands and sketches are laid out for links of at least this similarity; below it they would miss many.
+MIN_PERCENT = 80
 #: With 40 bands of 6 samples, a pair of similarity 0.8 is missed once in 190,000 times.
 BANDS, BAND_SAMPLES = 40, 6
 SKETCH_BITS = 512
@@ -191,12 +193,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     directly or through others, and only that document is kept. Texts without
     a word are linked with nothing. Rows with the same id count as one
     document, and a row without id is kept and linked with nothing.
+    ``percent`` must be MIN_PERCENT or more.
 
     Documents with equal sets are one node from the start. In each band the
     smallest document is compared with the others first, which gathers large
     groups with one comparison a document. Only documents that then share a
     band but no group are compared with each other, in blocks.
     """
+    if percent < MIN_PERCENT:
+        raise ValueError(f"percent must be {MIN_PERCENT} or more")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketched = stored(source.select("id", _sketch(words)("text").alias("s")).select("id", "s.*"), "sketches")
     same = ["n", "set_a", "set_b"]
