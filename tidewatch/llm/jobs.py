@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import archives, credentials, decontamination, language, licenses, line_templates, mixing, near_duplicates, quality, urls
+from tidewatch.llm import archives, credentials, decontamination, language, licenses, line_templates, mixing, near_duplicates, quality, toxicity, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,12 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials and other secrets in every document."""
     return credentials.secret_summary(_table(spark, tables_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from three quarters of the labelled ones; the rest is held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    examples = toxicity.learn_examples(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    found = toxicity.score_toxicity(docs, examples)
+    return found.select("doc_id", held_out.alias("held_out"), "toxicity.score", F.col("toxicity.toxic").cast("int").alias("predicted"), "toxicity.evidence")

@@ -56,13 +56,16 @@ def slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all spaced words, and where each text's words begin (with the end)."""
+def word_hashes(texts: list[bytes], first: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all spaced words, and where each text's words begin (with the end).
+
+    With ``first``, only so many leading bytes of each word count.
+    """
     data = np.frombuffer(b" " + b" ".join(texts) + b" " * 9, np.uint8)
     edges = np.flatnonzero(np.diff(_IS_WORD[data].view(np.int8)))
     starts, ends = edges[::2] + 1, edges[1::2] + 1
     eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
-    left = ends - starts
+    left = ends - starts if first is None else np.minimum(ends - starts, first)
     hashes = mix(left.astype(np.uint64))
     at, rows = starts, np.arange(len(starts))
     while len(rows):
