@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import archives, credentials, decontamination, language, licenses, line_templates, mixing, near_duplicates, quality, toxicity, urls
+from tidewatch.llm import archives, credentials, decontamination, language, licenses, line_templates, mixing, near_duplicates, phrases, quality, toxicity, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,8 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     examples = toxicity.learn_examples(docs, _table(spark, tables_dir, "labels").where(~held_out))
     found = toxicity.score_toxicity(docs, examples)
     return found.select("doc_id", held_out.alias("held_out"), "toxicity.score", F.col("toxicity.toxic").cast("int").alias("predicted"), "toxicity.evidence")
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return phrases.mine_phrases(_table(spark, tables_dir, "documents"))
