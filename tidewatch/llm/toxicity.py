@@ -67,6 +67,8 @@ class Examples:
     entries: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
     starts: np.ndarray | None = None
     highest: np.ndarray | None = None
+    #: Examples in a block.
+    block: int = BLOCK
 
     def vectors(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """TF-IDF vectors of length 1 as entries (text, term, weight), sorted by text."""
@@ -95,10 +97,10 @@ class Examples:
         at = place[rows]
         order = np.argsort(at, kind="stable")
         self.entries = at[order], terms[order], weights[order]
-        blocks = -(-len(ids) // BLOCK)
-        self.starts = np.searchsorted(self.entries[0], np.arange(blocks + 1) * BLOCK)
+        blocks = -(-len(ids) // self.block)
+        self.starts = np.searchsorted(self.entries[0], np.arange(blocks + 1) * self.block)
         self.highest = np.zeros((len(self.terms), blocks))
-        np.maximum.at(self.highest, (terms, at // BLOCK), weights)
+        np.maximum.at(self.highest, (terms, at // self.block), weights)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The examples with the highest cosine above 0 and these cosines; ties go to the smaller id."""
@@ -111,7 +113,7 @@ class Examples:
                 break
             a, b = self.starts[block : block + 2]
             rows, known, values = (x[a:b] for x in self.entries)
-            first = block * BLOCK
+            first = block * self.block
             found = np.round(np.bincount(rows - first, query[known] * values), 12)
             near = np.flatnonzero(found > 0)
             best, cosines = np.concatenate([best, near + first]), np.concatenate([cosines, found[near]])
@@ -185,7 +187,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame) -> Examples:
     rows.sort(key=lambda r: r.term)
     terms = np.array([r.term for r in rows], np.int64)
     idf = np.log(1 + (n_toxic + n_clean) / np.array([r.bad + r.good for r in rows], float))
-    examples = Examples(terms, idf, 0.0)
+    examples = Examples(terms, idf, 0.0, block=BLOCK)
 
     def convert(batches):
         for batch in batches:
