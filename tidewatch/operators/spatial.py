@@ -3,12 +3,12 @@
 Spark has no spatial predicate, so both joins are equi-joins on grid cells
 followed by exact geometry in built-in expressions:
 
-* **Containment** uses ray casting over polygon edges. Each edge is copied
-  into the latitude bands it spans and into the longitude cells from its
-  part's western edge to its own eastern end, so a point meets, in its own
-  (cell, band), every edge that an eastward ray from it can cross and every
-  edge it can lie on. Grouping per (point, part) gives the crossing parity
-  (odd is inside; holes flip it back) and an on-edge flag (edges are outside).
+* **Containment** cuts each polygon part into latitude bands, and each band into
+  stretches that edges touch and stretches that none does. The latter are wholly
+  inside or outside, so a point there needs no edge test. In the former, an
+  eastward ray is tested against the edges of that stretch alone, and what lies
+  beyond it is known. An odd number of crossings is inside (holes flip it back),
+  and edges are outside.
 * **Nearest distance** searches a pyramid of coarser grids: the first level
   whose 3x3 neighbourhood around the point's cell holds an edge bounds the
   distance, and only edges within that bound are measured exactly.
@@ -28,39 +28,23 @@ from pyspark.sql import functions as F
 ZONE_KEY = "zone_key"
 DEFAULT_CELL_DEG = 1.0
 DEFAULT_BAND_DEG = 0.5
+#: Stretches reach this far beyond their edges, against rounding.
+MARGIN_DEG = 1e-9
 NEAREST_BASE_DEG = 0.25
 NEAREST_LEVELS = 12
 
 
 def with_zone_key(zones: DataFrame) -> DataFrame:
-    """Give each zone row a key; a second parcel of an id is a separate row."""
+    """Give each zone row a key over all its columns; only rows that are wholly equal share one."""
     if ZONE_KEY in zones.columns:
         return zones
-    return zones.withColumn(
-        ZONE_KEY, F.xxhash64("WDPAID", F.coalesce(F.col("source_file"), F.lit("")) if "source_file" in zones.columns else F.lit(""), "geometry")
-    )
-
-
-def zone_parts(zones: DataFrame) -> DataFrame:
-    """One row per polygon part with its bounding box."""
-    z = with_zone_key(zones)
-    parts = z.select(ZONE_KEY, F.posexplode("geometry").alias("part_idx", "part"))
-    verts = F.flatten("part")
-    return parts.select(
-        ZONE_KEY,
-        "part_idx",
-        "part",
-        F.array_min(F.transform(verts, lambda v: v["x"])).alias("p_min_x"),
-        F.array_max(F.transform(verts, lambda v: v["x"])).alias("p_max_x"),
-        F.array_min(F.transform(verts, lambda v: v["y"])).alias("p_min_y"),
-        F.array_max(F.transform(verts, lambda v: v["y"])).alias("p_max_y"),
-    )
+    return zones.withColumn(ZONE_KEY, F.xxhash64(*zones.columns))
 
 
 def zone_edges(zones: DataFrame) -> DataFrame:
-    """One row per ring edge (x1, y1) -> (x2, y2), with its part's bounding box."""
-    parts = zone_parts(zones)
-    rings = parts.select(ZONE_KEY, "part_idx", "p_min_x", "p_max_x", "p_min_y", "p_max_y", F.explode("part").alias("ring"))
+    """One row per ring edge (x1, y1) -> (x2, y2); zone rows with the same key count once."""
+    parts = with_zone_key(zones).select(ZONE_KEY, "geometry").dropDuplicates([ZONE_KEY]).select(ZONE_KEY, F.posexplode("geometry").alias("part_idx", "part"))
+    rings = parts.select(ZONE_KEY, "part_idx", F.explode("part").alias("ring"))
     ring = F.col("ring")
     closed = F.when(
         (F.size(ring) > 0) & (F.element_at(ring, 1) != F.element_at(ring, -1)), F.concat(ring, F.array(F.element_at(ring, 1)))
@@ -75,19 +59,54 @@ def zone_edges(zones: DataFrame) -> DataFrame:
             F.element_at("ring", i + 1)["y"].alias("y2"),
         ),
     )
-    edges = rings.select(ZONE_KEY, "part_idx", "p_min_x", "p_max_x", "p_min_y", "p_max_y", F.explode(pairs).alias("e"))
-    return edges.select(ZONE_KEY, "part_idx", "p_min_x", "p_max_x", "p_min_y", "p_max_y", "e.x1", "e.y1", "e.x2", "e.y2")
+    edges = rings.select(ZONE_KEY, "part_idx", F.explode(pairs).alias("e"))
+    return edges.select(ZONE_KEY, "part_idx", "e.x1", "e.y1", "e.x2", "e.y2")
 
 
 def _cell(v: Column, size: float) -> Column:
     return F.floor(v / F.lit(size)).cast("long")
 
 
-def placed_edges(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG, band_deg: float = DEFAULT_BAND_DEG) -> DataFrame:
-    """Every edge in each (``cx``, ``band``) from which an eastward ray can meet it."""
+def zone_index(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG, band_deg: float = DEFAULT_BAND_DEG) -> DataFrame:
+    """What decides in each (``cx``, ``band``) whether a point is inside a polygon part.
+
+    A row holds for points from ``west`` up to ``east``. Without an edge
+    (``x1`` is null), they are all inside. Else the row is one of the edges that
+    an eastward ray can cross before ``east``, and ``beyond`` says whether the
+    part goes on there.
+    """
+    size = F.lit(float(band_deg))
     bands = F.sequence(_cell(F.least("y1", "y2"), band_deg), _cell(F.greatest("y1", "y2"), band_deg))
-    cells = F.sequence(_cell(F.col("p_min_x"), cell_deg), _cell(F.greatest("x1", "x2"), cell_deg))
-    return zone_edges(zones).withColumn("band", F.explode(bands)).withColumn("cx", F.explode(cells))
+    edges = zone_edges(zones).withColumn("band", F.explode(bands))
+
+    def x_at(y: Column) -> Column:
+        within = F.greatest(F.col("band") * size, F.least((F.col("band") + 1) * size, y))
+        return F.col("x1") + (within - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
+
+    level = F.col("y1") == F.col("y2")
+    ends = [F.when(level, F.col(x)).otherwise(x_at(F.col(y))) for x, y in (("x1", "y1"), ("x2", "y2"))]
+    edges = edges.withColumn("_from", F.least(*ends) - MARGIN_DEG).withColumn("_to", F.greatest(*ends) + MARGIN_DEG)
+
+    # Edges whose ranges overlap form a stretch; ranges are taken from west to east.
+    part = Window.partitionBy(ZONE_KEY, "part_idx", "band")
+    from_west = part.orderBy("_from", "_to")
+    apart = F.col("_from") > F.max("_to").over(from_west.rowsBetween(Window.unboundedPreceding, -1))
+    edges = edges.withColumn("_new", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("_stretch", F.sum("_new").over(from_west.rowsBetween(Window.unboundedPreceding, 0)))
+    # No edge touches the room between two stretches, so one height tells for the whole band.
+    middle = (F.col("band") + 0.5) * size
+    crossed = ((F.col("y1") > middle) != (F.col("y2") > middle)).cast("int")
+    further = F.sum(crossed).over(part.orderBy(F.desc("_stretch")).rangeBetween(Window.unboundedPreceding, -1))
+    stretch = Window.partitionBy(ZONE_KEY, "part_idx", "band", "_stretch")
+    edges = edges.withColumn("beyond", F.coalesce(further, F.lit(0)) % 2 == 1)
+    edges = edges.withColumn("west", F.min("_from").over(stretch)).withColumn("east", F.max("_to").over(stretch))
+
+    keys = [ZONE_KEY, "part_idx", "band"]
+    places = edges.groupBy(*keys, "_stretch", "beyond").agg(F.min("_from").alias("_west"), F.max("_to").alias("west"))
+    rooms = places.withColumn("east", F.lead("_west").over(Window.partitionBy(*keys).orderBy("_stretch"))).where("beyond")
+    no_edge = [F.lit(None).cast("double").alias(c) for c in ("x1", "y1", "x2", "y2")]
+    clear = rooms.select(*keys, "west", "east", "beyond", *no_edge, F.col("east").alias("_to"))
+    placed = edges.select(*keys, "west", "east", "beyond", "x1", "y1", "x2", "y2", "_to").unionByName(clear)
+    return placed.withColumn("cx", F.explode(F.sequence(_cell(F.col("west"), cell_deg), _cell(F.col("_to"), cell_deg)))).drop("_to")
 
 
 def in_cell(x: Column, y: Column, cell_deg: float = DEFAULT_CELL_DEG, band_deg: float = DEFAULT_BAND_DEG) -> tuple[Column, Column]:
@@ -121,7 +140,7 @@ def containing_zones(
     salt: int = 1,
 ) -> DataFrame:
     """Distinct (point_key, zone_key) pairs where the point is strictly inside a part of the zone row."""
-    edges = placed_edges(zones, cell_deg, band_deg)
+    index = zone_index(zones, cell_deg, band_deg)
     pts = points.select(
         F.col(point_key).alias("_pk"), F.col(x).alias("_px"), F.col(y).alias("_py")
     ).filter(F.col("_px").isNotNull() & F.col("_py").isNotNull())
@@ -129,16 +148,14 @@ def containing_zones(
     keys = ["cx", "band"]
     if salt > 1:
         pts = pts.withColumn("_salt", F.pmod(F.xxhash64("_pk"), F.lit(salt)))
-        edges = edges.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+        index = index.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
         keys.append("_salt")
-    cand = pts.join(edges, keys).filter(
-        F.col("_px").between(F.col("p_min_x"), F.col("p_max_x")) & F.col("_py").between(F.col("p_min_y"), F.col("p_max_y"))
-    )
+    near = pts.join(index, keys).filter((F.col("_px") >= F.col("west")) & (F.col("_px") < F.col("east")))
     crosses, on_edge = crossing_and_on_edge(F.col("_px"), F.col("_py"))
-    per_part = cand.groupBy("_pk", ZONE_KEY, "part_idx").agg(
-        F.count_if(crosses).alias("_crossings"), F.bool_or(on_edge).alias("_on_edge")
+    found = near.groupBy("_pk", ZONE_KEY, "part_idx").agg(
+        (F.count_if(crosses) + F.max(F.col("beyond").cast("int"))).alias("_crossings"), F.coalesce(F.bool_or(on_edge), F.lit(False)).alias("_on_edge")
     )
-    inside = per_part.filter((F.col("_crossings") % 2 == 1) & ~F.col("_on_edge"))
+    inside = found.filter((F.col("_crossings") % 2 == 1) & ~F.col("_on_edge"))
     return inside.select(F.col("_pk").alias(point_key), ZONE_KEY).distinct()
 
 

@@ -153,26 +153,29 @@ def latest_vessel_positions(spark: SparkSession, landing_dir: str, output_dir: s
 
 
 def _zone_cells(zones: DataFrame) -> DataFrame:
-    """For each grid cell and zone id, the edges that decide whether a report of the cell is inside (a static join side).
+    """For each grid cell and zone id, what decides whether a report of the cell is inside (a static join side).
 
-    ``parts`` has the edges of each polygon part on their own. One row for a
-    cell and zone id, so that a report meets a zone once even where parcels of
-    it overlap.
+    ``stretches`` has the edges of each stretch of a polygon part on their own.
+    One row for a cell and zone id, so that a report meets a zone once even
+    where parcels of it overlap.
     """
     keyed = spatial.with_zone_key(zones)
-    edges = spatial.placed_edges(keyed).join(keyed.select(spatial.ZONE_KEY, "WDPAID"), spatial.ZONE_KEY)
-    part = edges.groupBy("cx", "band", "WDPAID", spatial.ZONE_KEY, "part_idx").agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
-    return part.groupBy("cx", "band", "WDPAID").agg(F.collect_list("edges").alias("parts"))
+    index = spatial.zone_index(keyed).join(keyed.select(spatial.ZONE_KEY, "WDPAID").distinct(), spatial.ZONE_KEY)
+    edge = F.when(F.col("x1").isNotNull(), F.struct("x1", "y1", "x2", "y2"))
+    stretch = index.groupBy("cx", "band", "WDPAID", spatial.ZONE_KEY, "part_idx", "west", "east", "beyond").agg(F.collect_list(edge).alias("edges"))
+    return stretch.groupBy("cx", "band", "WDPAID").agg(F.collect_list(F.struct("west", "east", "beyond", "edges")).alias("stretches"))
 
 
 def _strictly_inside(x: Column, y: Column) -> Column:
-    """Whether a ray from the point crosses an odd number of some part's edges, and the point is on none of them."""
+    """Whether a ray from the point leaves some part an odd number of times, and the point is on none of its edges."""
 
-    def inside(edges: Column) -> Column:
-        crossed = F.size(F.filter(edges, lambda e: spatial.crossing_and_on_edge(x, y, e)[0]))
-        return (crossed % 2 == 1) & ~F.exists(edges, lambda e: spatial.crossing_and_on_edge(x, y, e)[1])
+    def inside(stretch: Column) -> Column:
+        edges = stretch["edges"]
+        crossed = F.size(F.filter(edges, lambda e: spatial.crossing_and_on_edge(x, y, e)[0])) + stretch["beyond"].cast("int")
+        on_edge = F.exists(edges, lambda e: spatial.crossing_and_on_edge(x, y, e)[1])
+        return (x >= stretch["west"]) & (x < stretch["east"]) & (crossed % 2 == 1) & ~on_edge
 
-    return F.exists("parts", inside)
+    return F.exists("stretches", inside)
 
 
 def _alert_updates(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
