@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewatch.operators import quantiles, sampling
 from tidewatch.plans import common
 from tidewatch.sources import csv_files, tables
+from tidewatch.sources.geojson import read_zones_geojson
 from tidewatch.sources.zone_exports import merge_zone_exports
 
 
@@ -75,3 +76,31 @@ def test_zone_exports_with_different_columns(spark, tmp_path):
     merged = merge_zone_exports(spark, str(tmp_path))
     assert merged.columns == tables.ZONES_SCHEMA.fieldNames()
     assert sorted((r.WDPAID, r.MARINE, r.PA_DEF, r.NAME, r.geometry) for r in merged.collect()) == [(1, 2, None, "n", None), (3, 1, "1", None, None)]
+
+
+def test_zones_from_geojson(spark, tmp_path):
+    # The zones are made up for the test.
+    ring, hole = "[[0,0],[4.1,0],[0,0.30000000000000004],[0,0]]", "[[1,0.01,7],[2,0.01,7],[1,0.02,7],[1,0.01,7]]"
+    one = '{"type": "Feature", "geometry": {"type": "Polygon", "coordinates": [%s,%s]}, "properties": {"MARINE": 2, "NAME": " É\\n,", "WDPAID": 9007199254740993, "PA_DEF": "1"}}' % (ring, hole)
+    two = '{"properties":{"PA_DEF":1,"MARINE":"1","GIS_AREA":1e-7,"WDPAID":"2","other":{"type":"x"}},"geometry":{"coordinates":[[%s],[%s]],"type":"MultiPolygon"},"type":"Feature"}' % (ring, ring)
+    land = '{"type":"Feature","geometry":null,"properties":{"WDPAID":3,"MARINE":0,"PA_DEF":"1"}}'
+    (tmp_path / "a.geojson").write_text(f'{{"type":"FeatureCollection","features":[\n{one},\n{land}\n]}}\n')
+    (tmp_path / "deep").mkdir()
+    (tmp_path / "deep" / "b.geojson").write_text(f'{{"type":"FeatureCollection","features":[{two},{land},{two}]}}\n')
+    found = read_zones_geojson(spark, str(tmp_path))
+    assert found.columns == tables.ZONES_SCHEMA.fieldNames()
+    rows = sorted(found.collect())
+    assert [(r.WDPAID, r.MARINE, r.PA_DEF, r.NAME, r.GIS_AREA) for r in rows] == [(2, 1, "1", None, 1e-7)] * 2 + [(2**53 + 1, 2, "1", " É\n,", None)]
+    outer = [(0.0, 0.0), (4.1, 0.0), (0.0, 0.1 + 0.2), (0.0, 0.0)]
+    assert rows[0].geometry == [[outer], [outer]]
+    assert rows[2].geometry == [[outer, [(1.0, 0.01), (2.0, 0.01), (1.0, 0.02), (1.0, 0.01)]]]
+    assert read_zones_geojson(spark, str(tmp_path), "a").count() == 1
+
+    with pytest.raises(AnalysisException):
+        read_zones_geojson(spark, str(tmp_path), "c")
+    (tmp_path / "c.geojson").write_text(land.replace("PA_DEF", "PA") + "\n")
+    with pytest.raises(ValueError, match="PA_DEF"):
+        read_zones_geojson(spark, str(tmp_path), "c")
+    (tmp_path / "d.geojson").write_text(one[:-30] + "\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_zones_geojson(spark, str(tmp_path), "d").collect()
