@@ -54,6 +54,20 @@ def test_silhouette_matches_brute_force(spark, monkeypatch):
     assert est["sampled_trips"] == 20 and -1.0 <= est["silhouette"] <= 1.0
 
 
+def test_many_clusterings_are_scored_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(C, "BLOCK_ROWS", 25)
+    rows = _rows(5, 70, 4, 3)
+    others = {"half": lambda i: i % 2, "one": lambda i: 7, "each": lambda i: i, "few": lambda i: min(i, 2)}
+    df = spark.createDataFrame([(*r, *[f(i) for f in others.values()]) for i, r in enumerate(rows)], f"trip_id string, own int, features array<double>, {', '.join(f'{c} int' for c in others)}")
+    found = C.silhouettes(df, ["own", *others]).first()
+    assert found.one is None and found.each == 0.0
+    for name, label in (("own", None), ("half", others["half"]), ("few", others["few"])):
+        want = _brute_silhouette([(r[0], r[1] if label is None else label(i), r[2]) for i, r in enumerate(rows)])
+        assert math.isclose(found[name], want, rel_tol=1e-9)
+    same = df.withColumn("features", F.array(F.lit(0.1), F.lit(0.2)))
+    assert C.silhouettes(same, ["own"]).first().own == 0.0
+
+
 def test_calinski_harabasz_matches_numpy(spark):
     rows = _rows(2, 50, 4, 3)
     df = spark.createDataFrame(rows, "trip_id string, cluster int, features array<double>")

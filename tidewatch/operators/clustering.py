@@ -3,7 +3,7 @@
 Vectors are ``array<double>`` columns for the operators written here and
 ML ``Vector`` columns only at the boundary of Spark ML estimators.
 
-All-pairs measures (silhouette) never emit pair rows: rows are dealt into
+All-pairs measures (silhouettes) never emit pair rows: rows are dealt into
 blocks, each (left block, right block) pair meets in one task through a
 cogrouped shuffle, and the task returns per-row, per-cluster distance sums.
 """
@@ -107,92 +107,81 @@ def pca(df: DataFrame, vector: str = VECTOR, keys: Sequence[str] = ("trip_id",),
     )
 
 
-def _block_distance_sums(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """Per left row and right-side cluster: sum of Euclidean distances and count."""
-    if left.empty or right.empty:
-        return pd.DataFrame({"row_id": [], "cluster": [], "other": [], "dist_sum": [], "n": []})
-    xl = np.vstack(left["vec"].to_numpy()).astype(float)
-    xr = np.vstack(right["vec"].to_numpy()).astype(float)
-    rc = right["cluster"].to_numpy()
-    labels = np.unique(rc)
-    masks = [(rc == c) for c in labels]
-    out_ids, out_cl, out_other, out_sum, out_n = [], [], [], [], []
-    # Left rows per step, so that the step's difference tensor stays near 32 MB.
-    step = max(1, (1 << 22) // max(1, xr.shape[0] * xr.shape[1]))
-    for start in range(0, len(xl), step):
-        a = xl[start:start + step]
-        d = np.sqrt(np.maximum(((a[:, None, :] - xr[None, :, :]) ** 2).sum(axis=2), 0.0))
-        ids = left["row_id"].to_numpy()[start:start + step]
-        cl = left["cluster"].to_numpy()[start:start + step]
-        for c, m in zip(labels, masks):
-            out_ids.append(ids)
-            out_cl.append(cl)
-            out_other.append(np.full(len(ids), c))
-            out_sum.append(d[:, m].sum(axis=1))
-            out_n.append(np.full(len(ids), int(m.sum())))
-    return pd.DataFrame(
-        {
-            "row_id": np.concatenate(out_ids).astype(str),
-            "cluster": np.concatenate(out_cl).astype("int32"),
-            "other": np.concatenate(out_other).astype("int32"),
-            "dist_sum": np.concatenate(out_sum).astype(float),
-            "n": np.concatenate(out_n).astype("int64"),
-        }
-    )
-
-
-def cluster_distance_sums(left: DataFrame, right: DataFrame, key: str = "trip_id", vector: str = VECTOR, cluster: str = "cluster") -> DataFrame:
-    """For each left row and each cluster of the right rows: distance sum and row count.
-
-    Blocks of about ``BLOCK_ROWS`` rows are paired through one cogrouped
-    shuffle; no pair row is materialised. A left row that is also a right row
-    counts itself once (distance 0) in its own cluster.
+def _distance_sums(left: np.ndarray, right: np.ndarray, member: np.ndarray) -> np.ndarray:
+    """For each left row and each column of ``member``, the sum of distances to the right rows in it."""
+    centre = right.mean(axis=0)
+    left, right = left - centre, right - centre
+    long_left, long_right = (left * left).sum(axis=1), (right * right).sum(axis=1)
+    out = np.empty((len(left), member.shape[1]))
+    # Left rows per step, so that the step's distances stay near 32 MB.
+    step = max(1, (1 << 22) // len(right))
+    for start in range(0, len(left), step):
+        rows = slice(start, start + step)
+        lengths = long_left[rows, None] + long_right
+        squares = lengths - 2 * (left[rows] @ right.T)
+        # What is left of equal vectors after rounding is no distance.
+        out[rows] = np.sqrt(np.where(squares > 1e-13 * lengths, squares, 0.0)) @ member
+    return out
+
+
+def silhouettes(df: DataFrame, clusterings: Sequence[str], key: str = "trip_id", vector: str = VECTOR, scored: DataFrame | None = None) -> DataFrame:
+    """One row: for each column of cluster numbers, the mean silhouette with Euclidean distance.
+
+    All clusterings share one pass over the pairs of rows. ``scored`` limits
+    the rows that are scored, each against all rows of ``df``. A row alone in
+    its cluster scores 0; with fewer than two clusters the result is null.
+    Blocks of about ``BLOCK_ROWS`` rows meet in one cogrouped shuffle, which
+    returns sums of distances for each row and cluster, never a pair.
     """
-    def slim(df: DataFrame) -> DataFrame:
-        return df.select(F.col(key).cast("string").alias("row_id"), F.col(cluster).cast("int").alias("cluster"), F.col(vector).alias("vec"))
-
-    left, right = slim(left), slim(right)
-    n_left, n_right = left.count(), right.count()
-    bl = max(1, math.ceil(n_left / BLOCK_ROWS))
-    br = max(1, math.ceil(n_right / BLOCK_ROWS))
-    lhs = left.withColumn("_bl", F.pmod(F.xxhash64("row_id"), F.lit(bl)).cast("int")).withColumn(
-        "_br", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))
-    )
-    rhs = right.withColumn("_br", F.pmod(F.xxhash64("row_id"), F.lit(br)).cast("int")).withColumn(
-        "_bl", F.explode(F.sequence(F.lit(0), F.lit(bl - 1)))
-    )
 
-    def pair(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-        return _block_distance_sums(lp, rp)
+    def slim(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col(key).cast("string").alias("row_id"), F.array(*[F.col(c).cast("int") for c in clusterings]).alias("clusters"), F.col(vector).alias("vec"))
 
-    sums = lhs.groupBy("_bl", "_br").cogroup(rhs.groupBy("_bl", "_br")).applyInPandas(
-        pair, "row_id string, cluster int, other int, dist_sum double, n long"
-    )
-    return sums.groupBy("row_id", "cluster", "other").agg(F.sum("dist_sum").alias("dist_sum"), F.sum("n").alias("n"))
+    left, right = slim(df if scored is None else scored), slim(df)
+    sizes = [(r.which, r.cluster, r.n) for r in right.select(F.posexplode("clusters").alias("which", "cluster")).groupBy("which", "cluster").agg(F.count(F.lit(1)).alias("n")).collect()]
+    sizes = sorted(x for x in sizes if x[1] is not None)
+    place = {(which, cluster): i for i, (which, cluster, _) in enumerate(sizes)}
+    bl, br = (max(1, math.ceil(rows.count() / BLOCK_ROWS)) for rows in (left, right))
 
+    def block(n: int) -> Column:
+        return F.pmod(F.xxhash64("row_id"), F.lit(n)).cast("int")
 
-def silhouette_from_sums(sums: DataFrame, self_included: bool = True) -> DataFrame:
-    """Per row silhouette s = (b - a) / max(a, b); 0 for a row alone in its cluster."""
-    own = F.col("cluster") == F.col("other")
-    n_own = F.col("n") - F.lit(1 if self_included else 0)
-    per = sums.groupBy("row_id", "cluster").agg(
-        F.max(F.when(own, F.col("dist_sum"))).alias("_own_sum"),
-        F.max(F.when(own, n_own)).alias("_own_n"),
-        F.min(F.when(~own & (F.col("n") > 0), F.col("dist_sum") / F.col("n"))).alias("b"),
-    )
-    a = F.col("_own_sum") / F.col("_own_n")
-    s = F.when(F.col("_own_n") <= 0, F.lit(0.0)).otherwise(
-        F.when(F.greatest(a, F.col("b")) > 0, (F.col("b") - a) / F.greatest(a, F.col("b"))).otherwise(F.lit(0.0))
-    )
-    return per.select("row_id", "cluster", s.alias("s"), F.col("b").isNotNull().alias("_has_other"))
+    lhs = left.withColumn("_bl", block(bl)).withColumn("_br", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
+    rhs = right.withColumn("_br", block(br)).withColumn("_bl", F.explode(F.sequence(F.lit(0), F.lit(bl - 1))))
+    sums = [f"s{i}" for i in range(len(sizes))]
+
+    def pair(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+        if lp.empty or rp.empty:
+            return pd.DataFrame({c: [] for c in ["row_id", "clusters", *sums]})
+        member = np.zeros((len(rp), len(sizes)))
+        for i, clusters in enumerate(rp["clusters"]):
+            for which, cluster in enumerate(clusters):
+                if (which, cluster) in place:
+                    member[i, place[which, cluster]] = 1
+        xl, xr = (np.vstack(side["vec"].to_numpy()).astype(float) for side in (lp, rp))
+        found = pd.DataFrame(_distance_sums(xl, xr, member), columns=sums)
+        return pd.concat([lp[["row_id", "clusters"]].reset_index(drop=True), found], axis=1)
+
+    schema = ", ".join(["row_id string", "clusters array<int>", *[f"{c} double" for c in sums]])
+    found = lhs.groupBy("_bl", "_br").cogroup(rhs.groupBy("_bl", "_br")).applyInPandas(pair, schema)
+    total = found.groupBy("row_id", "clusters").agg(*[F.sum(c).alias(c) for c in sums]) if sums else found
+
+    def score(which: int) -> Column:
+        """The silhouette of a row: how much nearer its own cluster is than the nearest other."""
+        mine = F.col("clusters")[which]
+        there = [(cluster, n, F.col(f"s{place[w, cluster]}")) for w, cluster, n in sizes if w == which]
+        if len(there) < 2:
+            return F.lit(None).cast("double")
+        a = F.coalesce(*[F.when(mine == cluster, total_distance / (n - 1) if n > 1 else F.lit(-1.0)) for cluster, n, total_distance in there])
+        b = F.least(*[F.when(mine != cluster, total_distance / n) for cluster, n, total_distance in there])
+        return F.when((a < 0) | (F.greatest(a, b) == 0), F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
+
+    return total.agg(*[F.avg(score(i)).alias(c) for i, c in enumerate(clusterings)])
 
 
 def silhouette(df: DataFrame, key: str = "trip_id", vector: str = VECTOR, cluster: str = "cluster") -> DataFrame:
     """One row: mean silhouette with Euclidean distance; null with fewer than two clusters."""
-    per = silhouette_from_sums(cluster_distance_sums(df, df, key, vector, cluster))
-    return per.agg(F.avg("s").alias("_s"), F.count_distinct("cluster").alias("_k")).select(
-        F.when(F.col("_k") >= 2, F.col("_s")).alias("silhouette")
-    )
+    return silhouettes(df, [cluster], key, vector).select(F.col(cluster).alias("silhouette"))
 
 
 def sample_by_hash(df: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:
@@ -204,13 +193,8 @@ def sample_by_hash(df: DataFrame, key: str, n: int, seed: int = SEED) -> DataFra
 def silhouette_estimate(df: DataFrame, key: str = "trip_id", vector: str = VECTOR, cluster: str = "cluster", sample: int = 10_000, seed: int = SEED) -> DataFrame:
     """Mean silhouette over a seeded hash sample of rows, each scored against all rows."""
     picked = sample_by_hash(df, key, sample, seed)
-    per = silhouette_from_sums(cluster_distance_sums(picked, df, key, vector, cluster))
-    # Every cluster is seen from each sampled row (as its own or another cluster).
-    return per.agg(
-        F.avg("s").alias("_s"),
-        F.count(F.lit(1)).alias("sampled_trips"),
-        F.max(F.col("_has_other")).alias("_two"),
-    ).select(F.when(F.col("_two"), F.col("_s")).alias("silhouette"), F.col("sampled_trips").cast("long"))
+    scores = silhouettes(df, [cluster], key, vector, scored=picked)
+    return scores.select(F.col(cluster).alias("silhouette"), F.lit(picked.count()).cast("long").alias("sampled_trips"))
 
 
 def _long_form(df: DataFrame, vector: str, cluster: str) -> DataFrame:

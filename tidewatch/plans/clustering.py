@@ -47,41 +47,22 @@ def kmeans(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     return C.kmeans(scaled_vectors(spark, tables_dir), k)
 
 
-def _score_clustering(clustered: DataFrame) -> tuple[float | None, float | None]:
-    """Silhouette over all trips, and Calinski-Harabasz."""
-    sil = C.silhouette(clustered).first()["silhouette"]
-    ch = C.calinski_harabasz(clustered).first()["calinski_harabasz"]
-    return sil, ch
-
-
-def _k_scores(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = KS) -> tuple[DataFrame, dict[int, DataFrame]]:
-    """Scores per k and the stored clustering of each k."""
+def _k_scores(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = KS) -> tuple[DataFrame, DataFrame]:
+    """Scores per k, and the stored trips with a column ``k<k>`` of cluster numbers for each k."""
     vectors = scaled_vectors(spark, tables_dir)
-
-    def score(k: int):
-        model, cost = C.kmeans_fit(vectors, k)
-        clustered = common.materialize(
-            model.transform(vectors.withColumn("_vec", C.array_to_vector(C.VECTOR))).select(
-                "trip_id", C.VECTOR, F.col("cluster").cast("int").alias("cluster")
-            )
-        )
-        sil, ch = _score_clustering(clustered)
-        return (k, float(cost), sil, ch), clustered
-
-    # Each k is independent; a few run side by side.
+    # Each k is independent; a few are fitted side by side.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        results = list(pool.map(score, ks))
-    rows = [r for r, _ in results]
-    best = None
-    for k, _, sil, _ in rows:
-        if sil is not None and (best is None or sil > best[1]):
-            best = (k, sil)
-    chosen = best[0] if best else None
-    table = spark.createDataFrame(
-        [(k, inertia, sil, ch, k == chosen) for k, inertia, sil, ch in rows],
-        "k int, inertia double, silhouette double, calinski_harabasz double, chosen boolean",
-    )
-    return table, {r[0]: c for r, c in results}
+        fits = list(pool.map(lambda k: C.kmeans_fit(vectors, k), ks))
+    clustered = vectors.withColumn("_vec", C.array_to_vector(C.VECTOR))
+    for k, (model, _) in zip(ks, fits, strict=True):
+        clustered = model.transform(clustered).withColumn(f"k{k}", F.col("cluster").cast("int")).drop("cluster")
+    clustered = common.materialize(clustered.drop("_vec"))
+    apart = C.silhouettes(clustered, [f"k{k}" for k in ks]).first()
+    rows = [(k, float(cost), apart[f"k{k}"], C.calinski_harabasz(clustered, cluster=f"k{k}").first()[0]) for k, (_, cost) in zip(ks, fits, strict=True)]
+    known = [(-sil, k) for k, _, sil, _ in rows if sil is not None]
+    chosen = min(known)[1] if known else None
+    table = spark.createDataFrame([(*r, r[0] == chosen) for r in rows], "k int, inertia double, silhouette double, calinski_harabasz double, chosen boolean")
+    return table, clustered
 
 
 def choose_k(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = KS) -> DataFrame:
@@ -184,9 +165,9 @@ def cluster_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row per cluster: the chosen k, the profile measures and a behaviour name.
     """
-    scores, clusterings = _k_scores(spark, tables_dir)
+    scores, clustered = _k_scores(spark, tables_dir)
     k = scores.filter("chosen").first()["k"]
-    clusters = clusterings[k].select("trip_id", "cluster")
+    clusters = clustered.select("trip_id", F.col(f"k{k}").alias("cluster"))
     trips = trip_table(spark, tables_dir).join(clusters, "trip_id")
     profile = common.materialize(C.cluster_profile(trips))
     names = C.interpret_clusters(profile)

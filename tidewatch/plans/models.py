@@ -37,9 +37,9 @@ def row_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.row_split(common.labelled(spark, tables_dir)).select("msg_id", "split")
 
 
-def trip_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features of all trips of three or more reports, with a 0/1 ``label`` and each trip's vessel split."""
-    table = track_jobs.trip_feature_inputs(spark, tables_dir).withColumn("label", F.col("is_fishing").cast("double"))
+def trip_table(spark: SparkSession, tables_dir: str, min_points: int = 3) -> DataFrame:
+    """Features of all trips of at least ``min_points`` reports, with a 0/1 ``label`` and each trip's vessel split."""
+    table = track_jobs.trip_feature_inputs(spark, tables_dir, min_points).withColumn("label", F.col("is_fishing").cast("double"))
     return common.materialize(table.join(labelled_vessel_split(spark, tables_dir), "mmsi"))
 
 
@@ -67,13 +67,14 @@ def train_trip_model(
 ) -> DataFrame:
     """Train the trip classifier, keep its top features, cross-validate by vessel and save it.
 
-    Returns one row of the stored metadata. ``candidates`` limits the
+    It learns from the trips of the stored feature table, those of five or
+    more reports. Returns one row of the stored metadata. ``candidates`` limits the
     features considered (the serving model uses the fifteen serving
     features, which a vessel's track can always provide). Without
     ``validate`` there is no cross-validation, and its figures stay empty.
     """
     cols = list(candidates or TRIP_MODEL_FEATURES)
-    table = _impute_fit_on_train(trip_table(spark, tables_dir), cols).na.fill(0.0, cols)
+    table = _impute_fit_on_train(trip_table(spark, tables_dir, min_points=5), cols).na.fill(0.0, cols)
     train = table.filter(F.col("split") == "train")
     test = table.filter(F.col("split") == "test")
     chosen = learning.kept_features(learning.select_features(train, cols, keep=keep)) if len(cols) > keep else cols

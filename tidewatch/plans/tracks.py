@@ -160,12 +160,12 @@ def trip_feature_store(spark: SparkSession, tables_dir: str, output_dir: str | N
     return spark.read.parquet(out)
 
 
-def trip_feature_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Movement, temporal and spatial features of labelled trips of three or more reports.
+def trip_feature_inputs(spark: SparkSession, tables_dir: str, min_points: int = 3) -> DataFrame:
+    """Movement, temporal and spatial features of labelled trips of at least ``min_points`` reports.
 
     One aggregation per trip gives all three groups at once.
     """
-    return features.trip_features(common.labelled_trip_steps(spark, tables_dir), min_points=3, sizes=_vessel_sizes(spark, tables_dir))
+    return features.trip_features(common.labelled_trip_steps(spark, tables_dir), min_points=min_points, sizes=_vessel_sizes(spark, tables_dir))
 
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
