@@ -16,12 +16,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import BisectingKMeans, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.operators import ward
 from tidewatch.operators.quantiles import aggregate_with_quantiles
 
 SEED = 42
@@ -30,6 +31,9 @@ VECTOR = "features"
 # Target number of rows in one block of the blocked all-pairs computations.
 BLOCK_ROWS = 4096
 
+# Groups of rows that a hierarchical tree joins.
+MICRO_CLUSTERS = 1_000
+
 
 def standardize(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("trip_id",)) -> DataFrame:
     """z-scores with the population standard deviation; a constant column becomes 0.
@@ -84,11 +88,31 @@ def kmeans(df: DataFrame, k: int = 4, vector: str = VECTOR, keys: Sequence[str]
     return model.transform(_ml_vectors(df, vector)).select(*keys, F.col("cluster").cast("int").alias("cluster"))
 
 
-def bisecting_clusters(df: DataFrame, k: int = 4, vector: str = VECTOR, keys: Sequence[str] = ("trip_id",), seed: int = SEED) -> DataFrame:
-    """At most ``k`` divisive hierarchical clusters, numbered from 1."""
-    data = _ml_vectors(df, vector)
-    model = BisectingKMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="cluster").fit(data)
-    return model.transform(data).select(*keys, (F.col("cluster") + 1).cast("int").alias("cluster"))
+def hierarchical_clusters(df: DataFrame, k: int = 4, vector: str = VECTOR, key: str = "trip_id", seed: int = SEED) -> DataFrame:
+    """At most ``k`` clusters of Ward's tree over all rows, numbered from 1.
+
+    The tree joins up to MICRO_CLUSTERS small groups, found by one k-means fit,
+    and each row goes where its group goes. With fewer distinct rows than
+    groups, each is a group of its own, and the tree is Ward's own.
+    """
+    filled = F.transform(vector, lambda x: F.coalesce(F.nanvl(x, F.lit(0.0)), F.lit(0.0)))
+    rows = df.select(F.col(key).alias("name"), filled.alias("v")).checkpoint(eager=True)
+    if rows.select("v").distinct().limit(MICRO_CLUSTERS + 1).count() <= MICRO_CLUSTERS:
+        grouped = rows.withColumn("group", F.min("name").over(Window.partitionBy("v")))
+    else:
+        data = rows.withColumn("_vec", array_to_vector("v"))
+        model = KMeans(k=MICRO_CLUSTERS, seed=seed, maxIter=10, featuresCol="_vec", predictionCol="_near").fit(data)
+        grouped = model.transform(data).withColumn("group", F.min("name").over(Window.partitionBy("_near"))).drop("_vec")
+    grouped = grouped.select("name", "group", "v").checkpoint(eager=True)
+    sizes = {r.group: r.n for r in grouped.groupBy("group").agg(F.count(F.lit(1)).alias("n")).collect()}
+    means = {g: [] for g in sizes}
+    for r in grouped.select("group", F.posexplode("v").alias("i", "x")).groupBy("group", "i").agg(F.avg("x").alias("x")).orderBy("i").collect():
+        means[r.group].append(r.x)
+    names = sorted(sizes)
+    merges = ward.merge_all(names, np.array([sizes[g] for g in names]), np.array([means[g] for g in names])) if names else []
+    numbers = ward.ward_clusters([(absorbed, kept, height) for absorbed, kept, _, height in merges], names, k)
+    table = df.sparkSession.createDataFrame(list(numbers.items()), "group string, cluster int")
+    return grouped.join(F.broadcast(table), "group").select(F.col("name").alias(key), "cluster")
 
 
 def pca(df: DataFrame, vector: str = VECTOR, keys: Sequence[str] = ("trip_id",), components: int = 2) -> DataFrame:

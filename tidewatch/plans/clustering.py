@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import clustering as C
-from tidewatch.operators import density, evaluation, features, learning
+from tidewatch.operators import density, evaluation, features, learning, ward
 from tidewatch.plans import common, models
 from tidewatch.plans import tracks as track_jobs
 
@@ -76,8 +76,13 @@ def pca(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hierarchical_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
-    """At most ``k`` divisive (bisecting k-means) clusters of the scaled trips, numbered from 1."""
-    return C.bisecting_clusters(scaled_vectors(spark, tables_dir), k)
+    """At most ``k`` hierarchical clusters of the scaled trips by Ward's method, numbered from 1."""
+    return C.hierarchical_clusters(scaled_vectors(spark, tables_dir), k)
+
+
+def ward_merge_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the scaled trips join into ever larger groups, one row per merge, and at what height."""
+    return ward.ward_merges(scaled_vectors(spark, tables_dir))
 
 
 def trip_table(spark: SparkSession, tables_dir: str) -> DataFrame:
