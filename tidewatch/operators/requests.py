@@ -96,16 +96,13 @@ def recent_points(raw_positions: DataFrame, n: int = 1000) -> DataFrame:
     return ranked_recent(raw_positions, n).drop("recent_rank")
 
 
-def requested_recent_points(vessels: DataFrame, raw_positions: DataFrame, points_per_hour: int = POINTS_PER_HOUR) -> DataFrame:
-    """For each (request, vessel), the vessel's latest ``points_per_hour x hours_back`` raw reports.
+def requested_recent_points(windows: DataFrame, raw_positions: DataFrame, points_per_hour: int = POINTS_PER_HOUR) -> DataFrame:
+    """For each window (``mmsi``, ``hours_back``), the vessel's latest ``points_per_hour x hours_back`` raw reports.
 
-    Vessels are ranked once, up to the largest window any request asks for,
-    then each request keeps its own prefix; a vessel named by many requests
-    is not re-read per request.
+    Vessels are ranked once, up to the largest window there can be, and each
+    window keeps its own prefix; the vessel is not read again for it.
     """
-    asked = vessels.filter(F.col("valid_id") & F.col("valid_window")).select(
-        "request_id", "mmsi", (F.col("hours_back") * F.lit(points_per_hour)).alias("_n")
-    )
+    asked = windows.select("mmsi", "hours_back", (F.col("hours_back") * F.lit(points_per_hour)).alias("_n"))
     ranked = ranked_recent(raw_positions.join(asked.select("mmsi").distinct().withColumnRenamed("mmsi", "_m"),
                                               normalize_vessel_id(F.col("mmsi")) == F.col("_m"), "left_semi"),
                            MAX_HOURS_BACK * points_per_hour)

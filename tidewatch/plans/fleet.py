@@ -1,10 +1,10 @@
 """Fleet analysis: every requested vessel cleaned, scored, joined to zones and reported.
 
-For each (request, vessel) the vessel's latest ``4 x hours_back`` raw reports
-are cleaned as one track, scored with the serving model, matched to zones
-and summarised. Stage failures become rows with the first failing stage's
-message. All vessels of all requests run in one plan; no vessel is read or
-scored in a driver loop.
+For each requested vessel its latest ``4 x hours_back`` raw reports are cleaned
+as one track, scored with the serving model, matched to zones and summarised.
+Requests that ask for the same hours of a vessel share that work, so a vessel
+that everyone asks for is analysed once for each possible number of hours at
+most. Stage failures become rows with the first failing stage's message.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from tidewatch.session import work_path
 from tidewatch.sources.tables import read_requests
 
 KEYS = ("request_id", "mmsi")
+WINDOW = ("hours_back", "mmsi")
 ANALYSIS_TIME = dt.datetime(2024, 6, 1)
 RESULT_COLUMNS = [
     "request_id", "mmsi", "success", "error_message", "time_period_start", "time_period_end", "total_ais_points",
@@ -29,31 +30,33 @@ RESULT_COLUMNS = [
 
 
 def fleet_stages(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> dict[str, DataFrame]:
-    """The intermediate tables of a fleet analysis, keyed by stage."""
+    """The intermediate tables of a fleet analysis, keyed by stage.
+
+    Reports are worked on per window (a vessel and its hours); what the
+    requests need of a window is then given to each of them.
+    """
     raw = common.raw_positions(spark, tables_dir)
-    vessels = req.request_vessels(read_requests(spark, tables_dir))
-    recent = common.materialize(req.requested_recent_points(vessels, raw))
-    tracks = common.materialize(cleaning.clean_tracks(recent, keys=KEYS, parsed=True))
+    vessels = common.materialize(req.request_vessels(read_requests(spark, tables_dir)))
+    valid = vessels.filter(F.col("valid_id") & F.col("valid_window"))
+    recent = common.materialize(req.requested_recent_points(valid.select(*WINDOW).distinct(), raw))
+    tracks = common.materialize(cleaning.clean_tracks(recent, keys=WINDOW, parsed=True))
     path = model_path or models.serving_model_path(spark, tables_dir)
-    scored = models.score_tracks(spark, tracks, path, keys=KEYS, prediction_time=ANALYSIS_TIME)
-    pts = scored.withColumn("_pk", F.concat_ws(":", F.col("request_id").cast("string"), F.col("msg_id").cast("string")))
+    scored = common.materialize(models.score_tracks(spark, tracks, path, keys=WINDOW, prediction_time=ANALYSIS_TIME))
+    pts = scored.withColumn("_pk", F.concat_ws(":", F.col("hours_back").cast("string"), F.col("msg_id").cast("string")))
     pts = pts.withColumn("fishing", F.col("is_fishing"))
-    joined = spatial.zone_join(
-        pts.select("_pk", *KEYS, "timestamp", "lon", "lat", "fishing"), common.zone_table(spark, tables_dir), point_key="_pk"
+    joined = common.materialize(
+        spatial.zone_join(pts.select("_pk", *WINDOW, "timestamp", "lon", "lat", "fishing"), common.zone_table(spark, tables_dir), point_key="_pk")
     )
-    found = violations.zone_violations(joined, vessel=list(KEYS), point="_pk")
-    risk = violations.zone_risk(joined, vessel=list(KEYS))
-    summary = fleet.fishing_summary(scored, KEYS)
-    present = recent.select(*KEYS).distinct().withColumn("_has_rows", F.lit(True))
+
+    def per_request(of_window: DataFrame) -> DataFrame:
+        return valid.select("request_id", *WINDOW).join(of_window, list(WINDOW)).drop("hours_back")
+
     return {
         "vessels": vessels,
-        "recent": recent,
-        "present": present,
-        "scored": scored,
-        "joined": joined,
-        "violations": found,
-        "risk": risk,
-        "summary": summary,
+        "present": per_request(recent.select(*WINDOW).distinct()).withColumn("_has_rows", F.lit(True)),
+        "violations": per_request(violations.zone_violations(joined, vessel=list(WINDOW), point="_pk")),
+        "risk": per_request(violations.zone_risk(joined, vessel=list(WINDOW))),
+        "summary": per_request(fleet.fishing_summary(scored, WINDOW)),
     }
 
 

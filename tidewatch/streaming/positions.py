@@ -84,7 +84,12 @@ def report_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     return validated_reports(raw).dropDuplicates(["msg_id"])
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+    """Run the stream over all that has landed; message ids and running answers are kept on disk, not in memory."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     query = (
         stream.writeStream.foreachBatch(handler)
         .outputMode(output_mode)
