@@ -6,6 +6,7 @@ import itertools
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.operators import clustering as C
@@ -138,6 +139,19 @@ def test_dbscan_of_dense_and_touching_groups(spark):
         assert _dbscan(df, eps, least) == _brute_dbscan(rows, eps, least)
 
 
+@pytest.mark.parametrize("halvings", [12, 1])
+def test_dbscan_of_dense_fronts_at_a_distance(spark, monkeypatch, halvings):
+    """Two crowded lines just over eps apart stay apart, and one closer pair of rows links two others."""
+    monkeypatch.setattr(density, "MAX_HALVINGS", halvings)
+    rng = np.random.default_rng(9)
+    line = lambda x: [[x, float(y)] for y in rng.uniform(0, 0.3, 150)]
+    rows = line(0.0) + line(0.5001) + line(10.0) + line(10.5001) + [[10.0, 0.15], [10.4999, 0.15]]
+    rows = [(f"t{i:03d}", 0, v) for i, v in enumerate(rows)]
+    df = spark.createDataFrame(rows, "trip_id string, cluster int, features array<double>").drop("cluster")
+    found = _dbscan(df, 0.5, 10)
+    assert found == _brute_dbscan(rows, 0.5, 10) and len(set(found.values())) == 3
+
+
 def test_dbscan_of_odd_rows(spark):
     df = spark.createDataFrame([("a", [None, 1.0]), ("b", None), ("c", [float("nan"), 0.0]), ("d", [1.0, 1.0])], "trip_id string, features array<double>")
     assert _dbscan(df, 0.5, 1) == {"a": (-1, False), "b": (-1, False), "c": (-1, False), "d": (0, True)}

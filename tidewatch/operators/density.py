@@ -4,7 +4,7 @@ A cell of side eps / sqrt(dimensions) has no two rows more than eps apart.
 So all rows of a cell with enough of them are core rows, without a single
 distance, and the core rows of any cell share a cluster. Distances are only
 measured for rows of sparse cells, of which each has but a few, and between
-neighbouring cells that are not yet known to be linked. Clusters are then
+parts of neighbouring cells that are not yet known to be linked. Clusters are then
 connected components of cells, not of rows, and no pairs of rows are stored.
 """
 
@@ -12,10 +12,14 @@ from __future__ import annotations
 
 import itertools
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: How often cells are halved in the search for close rows before the rest is compared row by row.
+MAX_HALVINGS = 12
+
 
 def _near(a: Column | str, b: Column | str, eps: float) -> Column:
     squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
@@ -53,12 +57,49 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def _linked_cells(cores: DataFrame, dims: int, eps: float) -> DataFrame:
+def _close_pairs(pairs: DataFrame, cores: DataFrame, dims: int, eps: float, side: float) -> DataFrame:
+    """Which of the cells ``src`` and ``dst`` have core rows within ``eps`` of each other.
+
+    Cells are halved again and again along every axis. Two parts whose bounds
+    are further apart than ``eps`` are left out, and two that lie within
+    ``eps`` as a whole settle their cells, so only rows along a border that
+    runs at just this distance are ever compared.
+    """
+    cells = pairs.select(F.col("src").alias("cell")).union(pairs.select("dst")).distinct()
+    rows = cores.join(cells, "cell", "left_semi").select("v").checkpoint(eager=True)
+
+    def box(level: int) -> Column:
+        return F.transform("v", lambda x: F.floor(x / F.lit(side / 2**level)))
+
+    def length(sides: list[Column]) -> Column:
+        return F.sqrt(sum((x * x for x in sides), F.lit(0.0)))
+
+    left, settled = pairs.select("src", "dst", F.col("src").alias("a"), F.col("dst").alias("b")), []
+    for level in range(1, MAX_HALVINGS + 1):
+        bounds = [F.min(F.col("v")[i]).alias(f"lo{i}") for i in range(dims)] + [F.max(F.col("v")[i]).alias(f"hi{i}") for i in range(dims)]
+        parts = rows.groupBy(box(level).alias("box")).agg(*bounds).withColumn("within", F.transform("box", lambda x: F.floor(x / 2)))
+        of = lambda name: parts.select(F.col("within").alias(name), F.struct("box", *[f"{end}{i}" for end in ("lo", "hi") for i in range(dims)]).alias(f"part_{name}"))
+        one, other = F.col("part_a"), F.col("part_b")
+        least = length([F.greatest(F.lit(0.0), other[f"lo{i}"] - one[f"hi{i}"], one[f"lo{i}"] - other[f"hi{i}"]) for i in range(dims)])
+        most = length([F.greatest(other[f"hi{i}"] - one[f"lo{i}"], one[f"hi{i}"] - other[f"lo{i}"]) for i in range(dims)])
+        near = left.join(of("a"), "a").join(of("b"), "b").where(least <= eps)
+        near = near.select("src", "dst", F.col("part_a.box").alias("a"), F.col("part_b.box").alias("b"), (most <= eps).alias("close")).checkpoint(eager=True)
+        settled.append(near.where("close").select("src", "dst").distinct())
+        left = near.join(settled[-1], ["src", "dst"], "left_anti").drop("close").checkpoint(eager=True)
+        if left.isEmpty():
+            break
+    else:
+        of = lambda name, v: rows.select(box(MAX_HALVINGS).alias(name), F.col("v").alias(v))
+        settled.append(left.join(of("a", "x"), "a").join(of("b", "y"), "b").where(_near("x", "y", eps)).select("src", "dst").distinct())
+    return reduce(DataFrame.union, settled)
+
+
+def _linked_cells(cores: DataFrame, dims: int, eps: float, side: float) -> DataFrame:
     """``id`` (a cell with core rows) and ``label`` (its component).
 
     Each cell shows its outermost rows along every axis. Most linked cells are
     found by these alone. Only cells that are still in different components
-    then compare all their core rows.
+    then look for close rows among all of theirs.
     """
     outermost = F.array(*[pick("v", F.col("v")[i]) for i in range(dims) for pick in (F.min_by, F.max_by)])
     cells = cores.groupBy("cell").agg(outermost.alias("ends")).checkpoint(eager=True)
@@ -71,10 +112,9 @@ def _linked_cells(cores: DataFrame, dims: int, eps: float) -> DataFrame:
     links = pairs.where("linked")
     found = connected_components(links, nodes)
 
-    of = lambda side: found.withColumnsRenamed({"id": side, "label": f"{side}_label"})
+    of = lambda end: found.withColumnsRenamed({"id": end, "label": f"{end}_label"})
     unsure = pairs.where("not linked").join(of("src"), "src").join(of("dst"), "dst").where("src_label <> dst_label").select("src", "dst")
-    rows = lambda side, name: cores.select(F.col("cell").alias(side), F.col("v").alias(name))
-    more = unsure.join(rows("src", "a"), "src").join(rows("dst", "b"), "dst").where(_near("a", "b", eps)).select("src", "dst").distinct().checkpoint(eager=True)
+    more = _close_pairs(unsure.checkpoint(eager=True), cores, dims, eps, side).checkpoint(eager=True)
     return found if more.isEmpty() else connected_components(links.select("src", "dst").union(more), nodes)
 
 
@@ -112,7 +152,7 @@ def dbscan(df: DataFrame, eps: float = 0.5, min_samples: int = 10, key: str = "t
     enough = near.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_samples).select("id")
     cores = points.where("dense").select("id", "v", "cell").union(points.join(enough, "id", "left_semi").select("id", "v", "cell")).checkpoint(eager=True)
 
-    components = _linked_cells(cores, dims, eps).withColumnRenamed("id", "cell")
+    components = _linked_cells(cores, dims, eps, side).withColumnRenamed("id", "cell")
     labelled = cores.join(components, "cell")
     numbers = _numbered(labelled.groupBy("label").agg(F.min("id").alias("least")), "least")
     clustered = labelled.join(numbers, "label").select("id", "v", "cell", "cluster").checkpoint(eager=True)
