@@ -33,7 +33,7 @@ SCALE = 1_000_000
 FIRST_SHARE = 3
 GROWTH = 8
 #: Texts of a language are counted together up to this many bytes.
-COUNTED_BYTES = 1 << 24
+COUNTED_BYTES = 1 << 23
 #: Bits of a filter of words or pairs. A full one lets all through, which costs time but changes no result.
 FILTER_BITS = 1 << 25
 _BITMAP_BITS = 1 << 15
