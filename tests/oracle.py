@@ -10,7 +10,7 @@ import os
 import duckdb
 import numpy as np
 
-TABLES = ("positions", "zones", "zone_attributes", "requests")
+TABLES = ("positions", "harbour_positions", "zones", "zone_attributes", "requests")
 
 
 def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -67,3 +67,33 @@ SELECT CAST(count(*) AS BIGINT) AS trips, CAST(count(DISTINCT mmsi) AS BIGINT) A
        quantile_cont(CAST(point_count AS DOUBLE), 0.5) AS median_point_count, quantile_cont(duration_hours, 0.5) AS median_duration_hours
 FROM ({TRIP_LABEL_SUMMARY})
 """
+
+_ALL_REPORTS = "(SELECT * FROM positions UNION ALL BY NAME SELECT * FROM harbour_positions WHERE msg_id NOT IN (SELECT msg_id FROM positions))"
+
+PORT_CALLS = f"""
+WITH c AS MATERIALIZED ({CLEAN_TRACKS.replace("FROM positions", f"FROM {_ALL_REPORTS}")}),
+measured AS (SELECT DISTINCT msg_id FROM {_ALL_REPORTS} WHERE distance_from_port >= 0 AND NOT isnan(distance_from_port)),
+f AS (
+  SELECT *, max(CASE WHEN is_fishing > 0 THEN timestamp END) OVER (PARTITION BY mmsi ORDER BY timestamp, msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS fished,
+         distance_from_port <= 5000 AS near
+  FROM c
+),
+r AS (SELECT *, near AND NOT coalesce(lag(near) OVER (PARTITION BY mmsi ORDER BY timestamp, msg_id), false) AS starts FROM f SEMI JOIN measured USING (msg_id)),
+n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY mmsi ORDER BY timestamp, msg_id) AS stay_no FROM r)
+SELECT mmsi, CAST(stay_no AS INTEGER) AS stay_no, min(timestamp) AS arrival_time, max(timestamp) AS departure_time,
+       arg_min(struct_pack(t := fished), (timestamp, msg_id)).t AS last_fishing_time,
+       (epoch_us(min(timestamp)) - epoch_us(arg_min(struct_pack(t := fished), (timestamp, msg_id)).t)) / 3.6e9 AS hours_since_fishing
+FROM n WHERE near GROUP BY mmsi, stay_no
+"""
+
+_SHARES = ", ".join(
+    f"avg(CASE WHEN is_fishing_binary = {flag} THEN CAST({band} AS DOUBLE) END) AS {name}_{b}"
+    for name, flag in (("fishing", 1), ("other", 0))
+    for b, band in (("slow", "(speed <= 5)"), ("medium", "(speed > 5 AND speed <= 7)"), ("fast", "(speed > 7)"))
+)
+SPEED_BY_ACTIVITY = f"""
+SELECT *, fishing_slow < other_slow AS labels_suspect
+FROM (SELECT mmsi, count_if(is_fishing_binary = 1)::BIGINT AS fishing_reports, count_if(is_fishing_binary = 0)::BIGINT AS other_reports, {_SHARES}
+      FROM (SELECT *, CAST(is_fishing > 0 AS INTEGER) AS is_fishing_binary FROM ({CLEAN_TRACKS}) WHERE is_fishing >= 0)
+      WHERE msg_id IN (SELECT msg_id FROM positions WHERE speed BETWEEN 0 AND 100) GROUP BY mmsi)
+"""

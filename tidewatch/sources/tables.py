@@ -74,6 +74,7 @@ REQUESTS_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "positions": POSITIONS_SCHEMA,
+    "harbour_positions": POSITIONS_SCHEMA,
     "zones": ZONES_SCHEMA,
     "zone_attributes": ZONE_ATTRIBUTES_SCHEMA,
     "requests": REQUESTS_SCHEMA,
@@ -120,6 +121,11 @@ def read_positions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "positions")
 
 
+def read_harbour_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports that harbours' own receivers heard."""
+    return read_table(spark, folder, "harbour_positions")
+
+
 def read_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Zone rows as exported; columns other than the required ones may be absent."""
     df = spark.read.parquet(table_path(folder, "zones"))
