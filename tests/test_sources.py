@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tidewatch.operators import quantiles, sampling
-from tidewatch.plans import common
+from tidewatch.operators import profiling, quantiles, sampling
+from tidewatch.plans import common, profiles
 from tidewatch.sources import csv_files, tables
 from tidewatch.sources.geojson import read_zones_geojson
 from tidewatch.sources.zone_exports import merge_zone_exports
@@ -68,6 +68,41 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
         csv_files.read_csv_table(spark, str(tmp_path), tables.REQUESTS_SCHEMA)
 
 
+def test_large_csv_files_are_read_by_many_tasks(spark, tmp_path):
+    lines = "".join(f'{i},"a, ""{i}""",5,2024-03-01 00:00:00\n' for i in range(20_000))
+    (tmp_path / "one.csv").write_text("request_id,mmsi_list,hours_back,requested_at\n" + lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        found = csv_files.read_csv_table(spark, str(tmp_path), tables.REQUESTS_SCHEMA)
+        assert found.rdd.getNumPartitions() > 5
+        assert found.count() == 20_000 and found.where("mmsi_list <> concat('a, \"', request_id, '\"')").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_only_new_files_are_profiled(spark, small_dir, tmp_path, monkeypatch):
+    positions = tables.read_positions(spark, small_dir)
+    table, store = f"{tmp_path}/positions.parquet", f"{tmp_path}/store"
+    read = []
+    whole = profiling.file_profiles
+    monkeypatch.setattr(profiling, "file_profiles", lambda df: read.append(len(df.inputFiles())) or whole(df))
+    for part, files in ((0, 2), (1, 3), (None, 0)):
+        if files:
+            positions.where(F.col("msg_id") % 2 == part).repartition(files).write.mode("append").parquet(table)
+        found = {r.column_name: r for r in profiles.incremental_column_profile(spark, str(tmp_path), store).collect()}
+    assert read == [2, 3]
+    speeds = sorted(r.speed for r in positions.where("speed is not null and not isnan(speed)").select("speed").collect())
+    for exact in profiling.column_profile(positions).collect():
+        near = found.pop(exact.column_name)
+        for measure in ("nulls", "count", "mean", "std", "min", "max"):
+            assert near[measure] == (None if exact[measure] is None else pytest.approx(exact[measure])), (exact, near)
+        if exact.column_name == "speed":
+            for q, value in ((0.25, near.q25), (0.5, near.median), (0.75, near.q75)):
+                assert sum(x < value for x in speeds) - 3 <= q * len(speeds) <= sum(x <= value for x in speeds) + 3
+    assert not found
+
+
 def test_zone_exports_with_different_columns(spark, tmp_path):
     spark.sql("select 1L WDPAID, 2 MARINE, 'n' NAME").write.parquet(f"{tmp_path}/a")
     with pytest.raises(ValueError, match="PA_DEF"):

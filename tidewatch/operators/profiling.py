@@ -17,6 +17,49 @@ def _clean(c: str, dtype: str) -> F.Column:
     return col
 
 
+#: Size of a stored quantile sketch; the rank error of a quantile is below 0.1 % of the values (at 99 % confidence).
+SKETCH_SIZE = 8_192
+FILE_PROFILE = (
+    "file string, changed timestamp, column_name string, nulls bigint, count bigint, mean double, spread double, min double, max double, sketch binary"
+)
+
+
+def file_profiles(df: DataFrame) -> DataFrame:
+    """One row per file of ``df`` and column, from which the profile of any set of files can be put together.
+
+    ``spread`` is the sum of squares around the mean, and ``sketch`` holds the
+    quantiles. Both, like the mean, are null for columns that are no numbers.
+    """
+    aggs, rows = [], []
+    for i, (name, dtype) in enumerate(df.dtypes):
+        v, number = _clean(name, dtype), dtype in ("double", "float")
+        found = {"nulls": F.count_if(v.isNull())}
+        if number:
+            found |= {"count": F.count(v), "mean": F.avg(v), "spread": F.var_pop(v) * F.count(v), "min": F.min(v), "max": F.max(v), "sketch": F.kll_sketch_agg_double(v.cast("double"), F.lit(SKETCH_SIZE))}
+        aggs += [x.alias(f"{what}_{i}") for what, x in found.items()]
+        values = [(F.col(f"{part}_{i}") if part in found else F.lit(None)).cast(kind).alias(part) for part, kind in (c.split() for c in FILE_PROFILE.split(", ")[3:])]
+        rows.append(F.struct(F.lit(name).alias("column_name"), *values))
+    per_file = df.groupBy(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("changed")).agg(*aggs)
+    return per_file.select("file", "changed", F.inline(F.array(*rows)))
+
+
+def merged_profile(profiles: DataFrame) -> DataFrame:
+    """The profile of all files of ``profiles`` together, with the columns of ``column_profile``."""
+    n = F.col("count")
+    whole = Window.partitionBy("column_name")
+    centred = profiles.withColumn("centre", F.sum(n * F.col("mean")).over(whole) / F.nullif(F.sum(n).over(whole), F.lit(0)))
+    spread = F.sum(F.col("spread") + n * (F.col("mean") - F.col("centre")) ** 2)
+    merged = centred.groupBy("column_name").agg(
+        F.sum("nulls").alias("nulls"), F.sum("count").alias("count"), F.max("centre").alias("mean"), spread.alias("spread"), F.min("min").alias("min"), F.max("max").alias("max"),
+        F.kll_merge_agg_double(F.when(n > 0, F.col("sketch"))).alias("sketch"),
+    )
+    quantile = lambda q: F.when(n > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(q)))
+    return merged.select(
+        "column_name", "nulls", "count", "mean", F.when(n > 1, F.sqrt(F.col("spread") / (n - 1))).alias("std"), "min", "max",
+        quantile(0.5).alias("median"), quantile(0.25).alias("q25"), quantile(0.75).alias("q75"),
+    )
+
+
 def column_profile(df: DataFrame, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
     """One row per column: null count (NaN counted as null) and, for double columns,
     count, mean, sample std, min, max, median, q25 and q75 of the non-null values.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.operators import cleaning, features, profiling, sampling, trips
 from tidewatch.plans import common
 from tidewatch.plans import tracks as track_jobs
+from tidewatch.session import work_path
+from tidewatch.sources.tables import POSITIONS_SCHEMA, table_path
 
 CORRELATION_FEATURES = (
     ["duration_hours", "point_count"] + features.MOVEMENT_FEATURES + features.TEMPORAL_FEATURES + features.SPATIAL_FEATURES
@@ -22,6 +25,29 @@ def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.column_profile(common.raw_positions(spark, tables_dir), approximate=True)
 
 
+def incremental_column_profile(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The approximate column profile of the positions, reading only files that are new or changed since the last run.
+
+    ``store_dir`` keeps a small profile of each file. Files that are gone no
+    longer count.
+    """
+    store = store_dir or work_path(spark, "file_profiles")
+    path = table_path(tables_dir, "positions")
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    here = common.materialize(listed.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("changed")))
+    try:
+        known = spark.read.schema(profiling.FILE_PROFILE).parquet(store)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = spark.createDataFrame([], profiling.FILE_PROFILE)
+    new = [r.file for r in here.join(known, ["file", "changed"], "left_anti").select(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file")).collect()]
+    if new:
+        added = spark.read.schema(POSITIONS_SCHEMA).parquet(*new)
+        profiling.file_profiles(added).write.mode("append").parquet(store)
+    return profiling.merged_profile(spark.read.schema(profiling.FILE_PROFILE).parquet(store).join(here, ["file", "changed"], "left_semi"))
+
+
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.dataset_overview(common.labelled(spark, tables_dir))
 
