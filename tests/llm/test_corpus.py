@@ -167,10 +167,9 @@ def test_mix_keeps_all_rows_and_stays_within_a_block(spark, sizes):
             assert abs(sum(s == source for _, s in blocks[:t]) - t * share[source]) < 1
 
 
-def test_mix_of_many_sources(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "SORTED_BLOCKS", 50)
+def test_mix_of_many_sources_stays_within_a_block(spark):
     weights = {f"s{k}": 1 + k % 4 for k in range(300)}
-    rows = [(i, s) for s, w in weights.items() for i in range(10 * w)] + [(i, "s0") for i in range(10, 500)]
+    rows = [(i, s) for s, w in weights.items() for i in range(8 * w)] + [(i, "s0") for i in range(8, 500)]
     found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), weights, block_rows=2).collect()
     assert sorted((r.source, r.doc_id) for r in found) == sorted((s, i) for i, s in rows)
     assert [r.mix_position for r in found] == sorted({r.mix_position for r in found})
@@ -179,8 +178,7 @@ def test_mix_of_many_sources(spark, monkeypatch):
     total, seen = sum(weights.values()), dict.fromkeys(weights, 0)
     for t, (_, source) in enumerate(blocks[: 4 * total], 1):
         seen[source] += 1
-        if t % 100 == 0:
-            assert all(abs(seen[s] - t * w / total) < 1 + w * len(weights) / total for s, w in weights.items())
+        assert all(abs(seen[s] * total - t * w) < total for s, w in weights.items())
 
 
 def test_mix_of_nothing_and_wrong_weights(spark):
