@@ -8,6 +8,7 @@ import re
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 from rows import ODD, documents, prose
 
 from tidewatch.llm import archives, components, decontamination, line_templates, mixing, near_duplicates
@@ -150,6 +151,37 @@ def test_long_passages_need_few_places(spark):
         assert row.text == "\n".join(x for x in texts[row.doc_id].split("\n") if x != long)
 
 
+def test_short_lines_need_more_places(spark):
+    footers = {"share this page now": 20, "more texts here": 40}
+    for count in (19, 20, 40):
+        texts = {i: "\n".join([prose(100 + i, 50), *footers, "", prose(900 + i, 50)]) for i in range(count)}
+        gone = {line for line, needed in footers.items() if count >= needed}
+        for row in line_templates.drop_recurring_lines(documents(spark, texts)).collect():
+            assert row.text == "\n".join(x for x in texts[row.doc_id].split("\n") if x not in gone)
+
+
+def test_footer_goes_from_pages_that_hold_little_else(spark):
+    footer = [prose(k, 8) for k in range(7)]
+    texts = {i: "\n".join([prose(100 + i, 20), *footer]) for i in range(40)}
+    for row in line_templates.drop_recurring_lines(documents(spark, texts)).collect():
+        assert row.text == prose(100 + row.doc_id, 20)
+
+
+def test_most_copies_are_recognised(spark):
+    texts = {}
+    for group in range(60):
+        words = prose(group, 200).split()
+        for copy in range(5):
+            # One stretch of words differs; four fifths of all shingles of five words stay.
+            at = (37 * copy) % 160
+            texts[10 * group + copy] = " ".join([*words[:at], *prose(7000 + 10 * group + copy, 9).split(), *words[at + 9 :]])
+    docs = documents(spark, texts)
+    copies = line_templates._copies(docs, "text")
+    found = docs.join(copies, F.xxhash64("text") == F.col("text_key")).groupBy(F.floor(F.col("doc_id") / 10).alias("g"), "original").count()
+    largest = found.groupBy("g").agg(F.max("count").alias("n")).agg(F.sum("n")).first()[0]
+    assert largest >= 0.9 * len(texts)
+
+
 @pytest.mark.parametrize("sizes", [{"a": 90, "b": 60, "c": 7, None: 3}, {"a": 5}, {"a": 1, "b": 200}])
 def test_mix_keeps_all_rows_and_stays_within_a_block(spark, sizes):
     rows = [(i, source) for source, n in sizes.items() for i in range(n)]

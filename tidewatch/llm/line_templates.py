@@ -17,12 +17,12 @@ from tidewatch.llm.storage import stored
 
 #: Leading words that lead to a leaf.
 LEADING = 3
-#: Shorter lines say too little to be told from ordinary phrases, and stay.
-MIN_WORDS = 5
 #: A template of a short line is recurring if it stands in so many documents that are no copies of each other.
 MIN_PLACES = 10
 #: Long lines hardly recur by chance: for every so many words over MIN_PLACES, one document less is needed, down to two.
 WORDS_A_PLACE = 5
+#: Short lines may well recur by chance: every word under so many doubles the number of documents needed.
+SHORT_WORDS = 5
 #: Share of the words after the leading ones that a template keeps at least.
 KEPT_PERCENT = 80
 FIELD = "<*>"
@@ -31,8 +31,9 @@ FIELD = "<*>"
 SKETCH_HASHES = 32
 #: Documents are compared if two neighbouring hashes among so many agree.
 COMPARED_HASHES = 16
-#: Documents are copies if their sketches share this part of the larger one.
-COPIED_PERCENT = 66
+#: Documents are copies if their sketches share this part of the larger one. Texts that share 80 % of all their
+#: shingles have about 89 % of their own in common; texts that share less are no near duplicates.
+COPIED_PERCENT = 80
 
 #: The lines to look at again are marked in so many bitmaps of 4 KB, whatever their number.
 BITMAPS = 256
@@ -40,20 +41,23 @@ _BITS = BITMAPS * 32768
 
 
 def _lines(docs: DataFrame, text_col: str) -> DataFrame:
-    """Lines of at least MIN_WORDS words, with their leaf and the number of documents ``needed`` to make them recurring.
+    """Lines that are not blank, with their leaf and the number of documents ``needed`` to make them recurring.
 
     Words are what stands between spaces, and each number in them counts as the same.
     """
     lines = F.split(F.regexp_replace(text_col, "[0-9]+", "#"), "\n")
     split = docs.select(F.col("doc_id"), F.xxhash64(text_col).alias("text_key"), lines.alias("lines"))
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    short = MIN_PLACES * F.pow(F.lit(2), SHORT_WORDS - 1 - F.col("spaces"))
+    fewer = MIN_PLACES - F.floor((F.col("spaces") + 1 - MIN_PLACES) / WORDS_A_PLACE)
+    needed = F.when(F.col("spaces") + 1 < SHORT_WORDS, short).otherwise(F.greatest(F.lit(2), F.least(F.lit(MIN_PLACES), fewer)))
     return (
         split.select("*", F.posexplode("lines").alias("at", "line"))
         .select("doc_id", "text_key", "at", "line", spaces.alias("spaces"))
-        .where(F.col("spaces") >= MIN_WORDS - 1)
+        .where(F.col("line").rlike(r"\S"))
         .withColumn("leaf", F.xxhash64("spaces", F.substring_index("line", " ", LEADING)))
         .withColumn("line_key", F.xxhash64("line"))
-        .withColumn("needed", F.greatest(F.lit(2), F.least(F.lit(MIN_PLACES), MIN_PLACES - F.floor((F.col("spaces") + 1 - MIN_PLACES) / WORDS_A_PLACE))).cast("byte"))
+        .withColumn("needed", needed.cast("short"))
         .drop("spaces")
     )
 
