@@ -5,6 +5,8 @@ Everything is Spark SQL. Positions are characters from 0 with an exclusive end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +37,17 @@ ALLOWED = r"(?i)example|sample|placeholder|your[_-]|xxxx|0123456789|123456789|ab
 FOLDERS = r"^/?(?:[a-z]+/)+"
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` worked out once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _spans(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:
     """All matches from left to right whose group is long enough.
 
     Splitting at the pattern gives the text between the matches, and so the
-    place of each match.
+    place of each match. A list is copied whenever it grows, so n matches are
+    gathered in lists of about sqrt(n), which are joined at the end.
     """
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("before"),
@@ -53,8 +61,35 @@ def _spans(text: Column, kind: str, order: int, pattern: str, group: int, least:
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), (start + F.length(part.match)).alias("stop"), F.lit(kind).alias("kind"), part.value.alias("value"))
         return F.struct((start + F.length(part.match)).alias("upto"), F.when(F.length(part.value) >= least, F.array_append(state.found, span)).otherwise(state.found).alias("found"))
 
-    found = F.aggregate(F.filter(parts, lambda p: p.match.isNotNull()), F.struct(F.lit(0).alias("upto"), none.alias("found")), add, lambda s: s.found)
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    def add_stretch(state: Column, stretch: Column) -> Column:
+        start = F.struct(state.upto.alias("upto"), none.alias("found"))
+        return F.aggregate(stretch, start, add, lambda s: F.struct(s.upto.alias("upto"), F.array_append(state.found, s.found).alias("found")))
+
+    def stretches(matches: Column) -> Column:
+        length = F.ceil(F.sqrt(F.size(matches))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(matches), length), lambda first: F.slice(matches, first, length))
+
+    matches = _bound(F.filter(parts, lambda p: p.match.isNotNull()), stretches)
+    start = F.struct(F.lit(0).alias("upto"), F.array().cast("array<array<struct<start:int,order:int,stop:int,kind:string,value:string>>>").alias("found"))
+    return F.when(text.rlike(pattern), F.aggregate(matches, start, add_stretch, lambda s: F.flatten(s.found))).otherwise(none)
+
+
+def _count_until(ascending: Column, limit: Column, steps: Column) -> Column:
+    """How many of the ascending numbers are at most ``limit``, found by halving; ``steps`` are falling powers of two."""
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(ascending, n + step - 1) <= limit, n + step).otherwise(n))
+
+
+def _apart(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others.
+
+    Others that overlap a span are those that start before its end, less those that end before its start.
+    """
+    ends = F.struct(
+        F.array_sort(F.transform(others, lambda k: k.start)).alias("starts"),
+        F.array_sort(F.transform(others, lambda k: k.stop)).alias("stops"),
+        F.transform(F.sequence(F.log2(F.size(others) + 1).cast("int"), F.lit(0)), lambda p: F.pow(F.lit(2), p).cast("int")).alias("steps"),
+    )
+    return _bound(ends, lambda e: F.filter(spans, lambda c: _count_until(e.starts, c.stop - 1, e.steps) == _count_until(e.stops, c.start, e.steps)))
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -106,8 +141,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     known = F.array_sort(F.concat(*[_spans(text, kind, k, pattern, group, least) for k, (kind, pattern, group, least) in enumerate(SHAPES)]))
     candidates = _spans(text, "entropy", len(SHAPES), CANDIDATE, 1, WINDOW)
     found = docs.withColumn("known", known).withColumn("random", candidates)
-    new = F.filter("random", lambda c: ~F.exists("known", lambda k: (k.start < c.stop) & (c.start < k.stop)) & _is_random(c.value))
-    return found.withColumn("random", new)
+    return found.withColumn("random", F.filter(_apart(F.col("random"), F.col("known")), lambda c: _is_random(c.value)))
 
 
 def secret_summary(docs: DataFrame, text_col: str = "text") -> DataFrame:
