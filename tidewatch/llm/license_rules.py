@@ -78,7 +78,7 @@ NAMES = [
     ("bsl", "business", "business source licen[sc]e"),
     ("sspl", "server", "server side public licen[sc]e"),
     ("elastic", "elastic", "elastic licen[sc]e"),
-    ("rail", "rail", "(?:bigscience |bigcode )?(?:open )?rail(?: m)?(?: licen[sc]e)?"),
+    ("rail", "rail", "(?:bigscience |bigcode )?(?:open )?rail(?: m)? licen[sc]e"),
     ("llama", "llama", "llama(?: [234])? community licen[sc]e"),
     ("gemma", "gemma", "gemma terms of use"),
 ]
