@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidewatch.operators import scan
+from tidewatch.operators import quantiles, scan
 
 
 def test_filling_reads_no_following_rows(spark, capsys):
@@ -17,3 +17,19 @@ def test_filling_reads_no_following_rows(spark, capsys):
     assert [r.filled for r in out.orderBy("mmsi", "msg_id").collect()] == [7.0, 7.0, 7.0, 7.0, 9.0, 9.0, 0.0]
     out.explain()
     assert "currentrow$(), unboundedfollowing$()" not in capsys.readouterr().out
+
+
+def test_rows_are_read_few_times_for_large_groups(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(x: float) -> float:
+        read.add(1)
+        return x
+
+    values = F.udf(seen, "double").asNondeterministic()
+    rows = spark.range(1000).select((F.col("id") % 3).alias("g"), values((F.col("id") * 37 % 1000).cast("double")).alias("x"))
+    run = lambda limit: sorted(quantiles.aggregate_with_quantiles(rows, ["g"], [F.count("x").alias("n")], [("x", 0.3, "q")], limit).collect())
+    small = run(1000)
+    before = read.value
+    assert run(50) == small
+    assert read.value - before <= 3 * 1000
