@@ -35,6 +35,9 @@ def forest(features: Sequence[str], trees: int = 100, depth: int = 10, min_insta
         minInstancesPerNode=min_instances,
         seed=seed,
         probabilityCol="probability",
+        # Each pass over the rows takes as many nodes as fit this memory, and finds each row's nodes stored.
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     return Pipeline(stages=[assembler, rf])
 
