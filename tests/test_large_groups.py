@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidewatch.operators import quantiles, scan
+from tidewatch.operators import cleaning, quantiles, scan
 
 
 def test_filling_reads_no_following_rows(spark, capsys):
@@ -33,3 +33,13 @@ def test_rows_are_read_few_times_for_large_groups(spark):
     before = read.value
     assert run(50) == small
     assert read.value - before <= 3 * 1000
+
+
+def test_tracks_are_split_only_where_vessels_are_busy(spark):
+    # The reports are made up for the test: one a day for two vessels, each sent twice.
+    ids = spark.range(60).select(F.col("id").alias("msg_id"), F.concat(F.lit("10000000"), F.col("id") % 2).alias("mmsi"), F.timestamp_seconds(F.lit(1_709_251_200) + F.col("id") * 43_200).alias("received_at"))
+    measures = [F.lit(1.0).alias(c) for c in cleaning.MEASURES]
+    raw = ids.select("*", F.date_format("received_at", "yyyy-MM-dd HH:mm:ss").alias("timestamp"), *measures)
+    tracks = cleaning.clean_tracks(raw.union(raw))
+    assert sorted(tuple(r) for r in tracks.groupBy("mmsi").agg(F.count("*"), F.count_distinct(scan.CHUNK)).collect()) == [("100000000", 30, 1), ("100000001", 30, 1)]
+    assert scan.adaptive_chunk_seconds(raw, target_rows=10) < 10 * 86_400
