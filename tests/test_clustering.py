@@ -169,3 +169,8 @@ def test_one_hot_keeps_every_value(spark):
     got = {r["trip_id"]: (r["values"], r["indicators"]) for r in C.one_hot(df).collect()}
     assert got["a"] == ([-1, 0, 2], [1, 0, 0])
     assert got["c"] == ([-1, 0, 2], [0, 0, 1])
+
+
+def test_rows_are_sent_to_no_more_blocks_as_tables_grow():
+    assert [C.block_count(n) for n in (0, 4_000, 40_000, 80_000, 800_000)] == [1, 1, 10, 16, 16]
+    assert C.block_count(10_000_000) * C.MAX_BLOCK_ROWS >= 10_000_000
