@@ -5,6 +5,7 @@ The polygons are made up for the test.
 
 from __future__ import annotations
 
+import inspect
 import math
 import random
 
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.operators import spatial
+from tidewatch.plans import fleet
 
 ZONES = "WDPAID long, NO_TAKE string, PA_DEF string, source_file string, geometry array<array<array<struct<x:double,y:double>>>>"
 
@@ -65,3 +67,20 @@ def test_rows_that_differ_in_one_attribute_are_zones_of_their_own(spark):
     found = sorted((r.msg_id, r.WDPAID or 0, r.NO_TAKE or "") for r in spatial.zone_join(point, zones).collect())
     assert found == [(7, 1, "All"), (7, 1, "None"), (7, 2, "All"), (7, 2, "All"), (8, 0, "")]
     assert {r.msg_id: r.distance_deg for r in spatial.nearest_zone_distance(point, zones).collect()} == {7: 0.0, 8: pytest.approx(3 * math.sqrt(2))}
+
+
+def test_a_point_near_a_detailed_coast_meets_few_edges(spark):
+    ring = [(3 * math.cos(math.pi * k / 1800), 3 * math.sin(math.pi * k / 1800)) for k in range(3600)]
+    zone = spark.createDataFrame([(1, None, None, "f", [[[*ring, ring[0]]]])], ZONES)
+    grid = {n: p.default for n, p in inspect.signature(spatial.containing_zones).parameters.items() if n in ("cell_deg", "band_deg")}
+    spots = [(3.0 * math.cos(a), 3.0 * math.sin(a)) for a in (random.Random(5).uniform(-1, 1) for _ in range(500))]
+    points = spark.createDataFrame(spots, "x double, y double").select("x", *spatial.in_cell(F.col("x"), F.col("y"), **grid))
+    met = points.join(spatial.zone_index(zone, **grid), ["cx", "band"]).where("x >= west and x < east").count()
+    assert 0 < met < 40 * len(spots)
+
+
+def test_only_fishing_reports_are_matched_to_zones(spark):
+    zone = spark.createDataFrame([(1, "All", "1", "f", [[[(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 2.0), (0.0, 0.0)]]])], ZONES)
+    scored = spark.sql("select id as msg_id, 'v' as mmsi, timestamp'2024-03-01' as timestamp, double(id) as lon, 1D as lat, id % 2 = 1 as is_fishing from range(4)")
+    found = {r.msg_id: r.WDPAID for r in fleet.fishing_in_zones(scored, zone, ["mmsi"]).collect()}
+    assert found == {1: 1, 3: None}

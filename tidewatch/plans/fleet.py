@@ -10,6 +10,7 @@ most. Stage failures become rows with the first failing stage's message.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ RESULT_COLUMNS = [
 ]
 
 
+def fishing_in_zones(scored: DataFrame, zones: DataFrame, vessel: Sequence[str], point_key: str = "msg_id") -> DataFrame:
+    """Reports flagged as fishing with the zones around them; no other report counts for violations or zone risk."""
+    pts = scored.filter("is_fishing").withColumn("fishing", F.col("is_fishing"))
+    return spatial.zone_join(pts.select(point_key, *vessel, "timestamp", "lon", "lat", "fishing"), zones, point_key=point_key)
+
+
 def fleet_stages(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> dict[str, DataFrame]:
     """The intermediate tables of a fleet analysis, keyed by stage.
 
@@ -122,6 +129,5 @@ def fleet_report_json(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 def zone_violations(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Violations from model predictions over every cleaned report of every vessel."""
-    scored = models.score_fleet(spark, tables_dir, model_path).withColumn("fishing", F.col("is_fishing"))
-    joined = spatial.zone_join(scored.select("msg_id", "mmsi", "timestamp", "lon", "lat", "fishing"), common.zone_table(spark, tables_dir))
-    return violations.zone_violations(joined)
+    scored = models.score_fleet(spark, tables_dir, model_path)
+    return violations.zone_violations(fishing_in_zones(scored, common.zone_table(spark, tables_dir), ["mmsi"]))
