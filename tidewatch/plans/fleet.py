@@ -50,10 +50,7 @@ def fleet_stages(spark: SparkSession, tables_dir: str, model_path: str | None =
     path = model_path or models.serving_model_path(spark, tables_dir)
     scored = common.materialize(models.score_tracks(spark, tracks, path, keys=WINDOW, prediction_time=ANALYSIS_TIME))
     pts = scored.withColumn("_pk", F.concat_ws(":", F.col("hours_back").cast("string"), F.col("msg_id").cast("string")))
-    pts = pts.withColumn("fishing", F.col("is_fishing"))
-    joined = common.materialize(
-        spatial.zone_join(pts.select("_pk", *WINDOW, "timestamp", "lon", "lat", "fishing"), common.zone_table(spark, tables_dir), point_key="_pk")
-    )
+    joined = common.materialize(fishing_in_zones(pts, common.zone_table(spark, tables_dir), WINDOW, point_key="_pk"))
 
     def per_request(of_window: DataFrame) -> DataFrame:
         return valid.select("request_id", *WINDOW).join(of_window, list(WINDOW)).drop("hours_back")
@@ -62,7 +59,7 @@ def fleet_stages(spark: SparkSession, tables_dir: str, model_path: str | None =
         "vessels": vessels,
         "present": per_request(recent.select(*WINDOW).distinct()).withColumn("_has_rows", F.lit(True)),
         "violations": per_request(violations.zone_violations(joined, vessel=list(WINDOW), point="_pk")),
-        "risk": per_request(violations.zone_risk(joined, vessel=list(WINDOW))),
+        "risk": per_request(violations.zone_risk(joined, scored.select(*WINDOW).distinct(), vessel=list(WINDOW))),
         "summary": per_request(fleet.fishing_summary(scored, WINDOW)),
     }
 
