@@ -174,3 +174,11 @@ def test_one_hot_keeps_every_value(spark):
 def test_rows_are_sent_to_no_more_blocks_as_tables_grow():
     assert [C.block_count(n) for n in (0, 4_000, 40_000, 80_000, 800_000)] == [1, 1, 10, 16, 16]
     assert C.block_count(10_000_000) * C.MAX_BLOCK_ROWS >= 10_000_000
+
+
+def test_kmeans_passes_over_a_small_table_take_one_task(spark, monkeypatch):
+    df = spark.createDataFrame(_rows(5, 40, 3, 2), "trip_id string, cluster int, features array<double>").repartition(8)
+    seen, fit = [], C.KMeans.fit
+    monkeypatch.setattr(C.KMeans, "fit", lambda self, data: seen.append(data.rdd.getNumPartitions()) or fit(self, data))
+    C.kmeans_fit(df, 2, starts=2)
+    assert seen == [1, 1]
