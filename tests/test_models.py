@@ -51,3 +51,13 @@ def test_trips_are_scored_like_tracks(spark, small_dir):
     for r in whole:
         s = fleet_scores[r.mmsi]
         assert (r.fishing_probability, r.is_fishing, r.confidence) == (s.fishing_probability, s.is_fishing, s.confidence)
+
+
+def test_folds_are_dealt_once_and_stored_for_all_fits(spark, monkeypatch):
+    rows = [(f"v{i % 12}", float(i % 7), float(i % 7 > 3)) for i in range(120)]
+    trips = spark.createDataFrame(rows, "mmsi string, speed double, label double")
+    plans, fit = [], learning.Pipeline.fit
+    monkeypatch.setattr(learning.Pipeline, "fit", lambda self, data: plans.append(data._jdf.queryExecution().toString()) or fit(self, data))
+    found = learning.cross_validate(trips, ["speed"], k=3, trees=2, depth=2)
+    assert {r.fold: r.test_trips for r in found.collect()} == {0: 120, 1: 40, 2: 40, 3: 40}
+    assert len(plans) == 3 and not any("Join" in plan for plan in plans)
